@@ -19,7 +19,8 @@ from martlet.operators import (
     upsert_dimension,
     upsert_fact,
 )
-from martlet.plans import checks, reports
+from martlet.operators.graph import linked_groups
+from martlet.plans import checks, cube, reports, sketches
 from martlet.plans import dimensions as dims
 from martlet.plans.calendar import build_calendar
 from martlet.plans.load import MartBuild, latest_headers, latest_lines, read_mart_table
@@ -59,7 +60,7 @@ load_dim_product = _write_one("dim_product")
 load_dim_order_charges = _write_one("dim_order_charges")
 
 
-def calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_calendar_job(spark: SparkSession, source_dir: str) -> DataFrame:
     """The generated calendar (it reads no source table)."""
     return build_calendar(spark)
 
@@ -108,7 +109,9 @@ def load_mart(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(path)
 
 
-load_audit = load_mart
+def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rows written and rejected per mart table for one full load."""
+    return load_mart(spark, source_dir)
 
 
 def upsert_mart(previous_dir: str, build: MartBuild, out_dir: str) -> dict[str, DataFrame]:
@@ -287,3 +290,37 @@ distinct_orders_by_product = _report(reports.distinct_orders_by_product)
 distinct_customers_by_territory = _report(reports.distinct_customers_by_territory)
 customer_count_by_territory = _report(reports.customer_count_by_territory)
 fact_with_roles = _report(reports.fact_with_roles)
+
+
+# ------------------------------------------------------------------- graph
+
+def household_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Persons and stores linked, directly or through others, by a shared address."""
+    links = SourceTables(spark, source_dir)["entity_address"]
+    return linked_groups(links, "entity_id", "address_id")
+
+
+# --------------------------------------------------------- sketches and cube
+
+def _sketch(fn):
+    def job(spark: SparkSession, source_dir: str) -> DataFrame:
+        return fn(_mart(spark, source_dir))
+    job.__name__ = fn.__name__
+    job.__doc__ = fn.__doc__
+    return job
+
+
+approx_distinct_customers_by_month = _sketch(sketches.approx_distinct_customers_by_month)
+approx_order_value_quantiles = _sketch(sketches.approx_order_value_quantiles)
+approx_top_products = _sketch(sketches.approx_top_products)
+
+
+def materialize_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the pre-joined line summary by date, territory and product."""
+    return cube.materialize_sales_summary(_mart(spark, source_dir),
+                                          fresh_dir(spark, "sales-summary"))
+
+
+def process_cube(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Validates and writes every analysis dimension and measure group; returns the log."""
+    return cube.process_cube(_mart(spark, source_dir))
