@@ -26,6 +26,7 @@ from martlet.plans.calendar import build_calendar
 from martlet.plans.load import MartBuild, latest_headers, latest_lines, read_mart_table
 from martlet.plans.mart import SalesMart
 from martlet.sources.schemas import MART_KEYS, MART_SCHEMAS, MART_TABLES
+from martlet.streaming import orders as orders_stream
 from martlet.sources.tables import SourceTables, conform_schema, fresh_dir, write_table
 
 
@@ -324,3 +325,25 @@ def materialize_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame
 def process_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validates and writes every analysis dimension and measure group; returns the log."""
     return cube.process_cube(_mart(spark, source_dir))
+
+
+# ---------------------------------------------------------------- streaming
+
+def stream_fact_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact kept current from the order header and line streams."""
+    return orders_stream.stream_fact_upsert(spark, source_dir)
+
+
+def stream_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Line revenue per order day from the order streams."""
+    return orders_stream.stream_daily_sales(spark, source_dir)
+
+
+def stream_order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The order totals view maintained from the order streams."""
+    return orders_stream.stream_order_totals(spark, source_dir)
+
+
+def stream_online_orders_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Online orders per hour of order time from the header stream."""
+    return orders_stream.stream_online_orders_hourly(spark, source_dir)
