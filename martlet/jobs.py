@@ -20,7 +20,7 @@ from martlet.operators import (
     upsert_fact,
 )
 from martlet.operators.graph import linked_groups
-from martlet.plans import checks, cube, reports, sketches
+from martlet.plans import analysis, checks, cube, reports, sketches
 from martlet.plans import dimensions as dims
 from martlet.plans.calendar import build_calendar
 from martlet.plans.load import MartBuild, latest_headers, latest_lines, read_mart_table
@@ -347,3 +347,11 @@ def stream_order_totals(spark: SparkSession, source_dir: str) -> DataFrame:
 def stream_online_orders_hourly(spark: SparkSession, source_dir: str) -> DataFrame:
     """Online orders per hour of order time from the header stream."""
     return orders_stream.stream_online_orders_hourly(spark, source_dir)
+
+
+# ----------------------------------------------------------------- summarize
+
+def summarize(spark: SparkSession, source_dir: str) -> DataFrame:
+    """General query entry point, here asking total sales, number of sales,
+    product profit and male-staff sales by order year and territory group."""
+    return analysis.summarize_example(_mart(spark, source_dir))
