@@ -20,7 +20,7 @@ from martlet.operators import (
     upsert_fact,
 )
 from martlet.operators.graph import linked_groups
-from martlet.plans import analysis, checks, cube, reports, sketches
+from martlet.plans import analysis, checks, cube, forecast, reports, segments, sketches
 from martlet.plans import dimensions as dims
 from martlet.plans.calendar import build_calendar
 from martlet.plans.load import MartBuild, latest_headers, latest_lines, read_mart_table
@@ -355,3 +355,13 @@ def summarize(spark: SparkSession, source_dir: str) -> DataFrame:
     """General query entry point, here asking total sales, number of sales,
     product profit and male-staff sales by order year and territory group."""
     return analysis.summarize_example(_mart(spark, source_dir))
+
+
+def monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Six months of total sales forecast per selling territory."""
+    return forecast.monthly_sales_forecast(_mart(spark, source_dir))
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Buying customers clustered by recency, frequency and value."""
+    return segments.customer_segments(_mart(spark, source_dir))
