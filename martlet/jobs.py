@@ -127,7 +127,8 @@ def upsert_mart(previous_dir: str, build: MartBuild, out_dir: str) -> dict[str,
         if name == "fact_sales":
             table = upsert_fact(old, new, key)
             table = table.withColumn("order_year", F.year("order_date"))
-            write_table(table, f"{out_dir}/{name}", partition_by=["order_year"])
+            write_table(table, f"{out_dir}/{name}", sort_by=["order_date", "order_id"],
+                        partition_by=["order_year"], cluster_by=["order_id"])
         else:
             write_table(upsert_dimension(old, new, key), f"{out_dir}/{name}")
         merged[name] = read_mart_table(spark, out_dir, name)
@@ -154,12 +155,12 @@ def resume_fact_load(spark: SparkSession, source_dir: str,
     partial_dir = fresh_dir(spark, "fact-partial")
     write_table(fact.where(F.col("order_date") < F.lit(stopped_before).cast("date"))
                 .withColumn("order_year", F.year("order_date")),
-                partial_dir, partition_by=["order_year"])
+                partial_dir, partition_by=["order_year"], cluster_by=["order_id"])
     target = conform_schema(spark.read.parquet(partial_dir), MART_SCHEMAS["fact_sales"])
     resumed = upsert_fact(target, build.fact_sales, "line_id")
     out = fresh_dir(spark, "fact-resumed")
     write_table(resumed.withColumn("order_year", F.year("order_date")), out,
-                partition_by=["order_year"])
+                partition_by=["order_year"], cluster_by=["order_id"])
     return conform_schema(spark.read.parquet(out), MART_SCHEMAS["fact_sales"])
 
 

@@ -42,11 +42,13 @@ def materialize_sales_summary(mart: SalesMart, target: str) -> DataFrame:
     keep distinct counts exact at coarser levels; returns the summary."""
     year = F.year("order_date").alias("order_year")
     write_table(sales_summary(mart).withColumn("order_year", year), f"{target}/summary",
-                sort_by=["order_date"], partition_by=["order_year"])
+                sort_by=["order_date"], partition_by=["order_year"],
+                cluster_by=SUMMARY_KEYS)
     for name, col in (("order_keys", "order_id"), ("customer_keys", "customer_id")):
         pairs = mart.fact_sales.select(*SUMMARY_KEYS, col).distinct()
         write_table(pairs.withColumn("order_year", year), f"{target}/{name}",
-                    sort_by=["order_date"], partition_by=["order_year"])
+                    sort_by=["order_date"], partition_by=["order_year"],
+                    cluster_by=SUMMARY_KEYS)
     spark = mart.spark
     return spark.read.parquet(f"{target}/summary").drop("order_year")
 

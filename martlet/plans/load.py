@@ -309,7 +309,7 @@ class MartBuild:
         if name == "fact_sales":
             fact = self.fact_sales.withColumn("order_year", F.year("order_date"))
             write_table(fact, path, sort_by=["order_date", "order_id"],
-                        partition_by=["order_year"])
+                        partition_by=["order_year"], cluster_by=["order_id"])
         else:
             write_table(self.table(name), path)
         return read_mart_table(self.spark, self.out_dir, name)

@@ -137,19 +137,24 @@ def write_table(
     *,
     sort_by: Iterable[str] | None = None,
     partition_by: Iterable[str] | None = None,
+    cluster_by: Iterable[str] | None = None,
     mode: str = "errorifexists",
 ) -> str:
     """Writes ``df`` as Parquet, each file sorted by ``sort_by``.
 
-    Sorting happens within partitions, so it costs no extra shuffle; it
-    gives tight min/max statistics for pruning reads by those columns.
+    With ``cluster_by`` the rows are first hash-distributed on the partition
+    and cluster columns together, so rows sharing a cluster key (say, the
+    lines of one order) land in one file while every partition value (say,
+    one order year) is still written by many tasks, never by a single one.
+    Sorting happens within tasks, so it costs no extra shuffle and gives
+    tight min/max statistics for pruning reads by those columns.
     """
     partition_by = list(partition_by or [])
-    if partition_by:
-        # One shuffle so each task writes few directories instead of all of them.
-        df = df.repartition(*partition_by)
-    if sort_by:
-        df = df.sortWithinPartitions(*(partition_by + list(sort_by)))
+    cluster_by = list(cluster_by or [])
+    if cluster_by:
+        df = df.repartition(*partition_by, *cluster_by)
+    if sort_by or partition_by:
+        df = df.sortWithinPartitions(*(partition_by + list(sort_by or [])))
     writer = df.write.mode(mode)
     if partition_by:
         writer = writer.partitionBy(*partition_by)
