@@ -14,6 +14,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -51,6 +54,32 @@ def flag_missing_keys(df: DataFrame, key: str, parent: DataFrame, flag: str, *,
               .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
 
 
+def flag_missing_keys_many(df: DataFrame,
+                           checks: Sequence[tuple[str, DataFrame, str, str | None]],
+                           max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
+    """:func:`flag_missing_keys` for several keys at once.
+
+    ``checks`` holds (key, parent, flag, parent_key) tuples. The orphan sets
+    are independent jobs, so they are computed concurrently; the flags are
+    then attached by broadcast joins in one pass over ``df``.
+    """
+    def orphans(check):
+        key, parent, flag, parent_key = check
+        keys = df.select(key).where(F.col(key).isNotNull()).distinct()
+        parents = (parent.select(F.col(parent_key or key).alias(key))
+                   .where(F.col(key).isNotNull()))
+        missing = keys.join(parents, key, "left_anti").withColumn(flag, F.lit(True))
+        missing = missing.checkpoint(eager=True)
+        return key, flag, broadcast_if_small(missing, max_rows)
+
+    with ThreadPoolExecutor(max_workers=max(1, len(checks))) as pool:
+        sides = list(pool.map(orphans, checks))
+    for key, flag, side in sides:
+        df = (df.join(side, key, "left")
+                .withColumn(flag, F.coalesce(F.col(flag), F.lit(False))))
+    return df
+
+
 def left_join_skipping_nulls(df: DataFrame, other: DataFrame, key: str) -> DataFrame:
     """Left join on ``key`` in which rows with a null key bypass the join.
 

@@ -16,6 +16,7 @@ per order, not per line.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
@@ -26,7 +27,7 @@ from martlet.operators import (
     add_default_members,
     broadcast_if_small,
     dedupe_last_wins,
-    flag_missing_keys,
+    flag_missing_keys_many,
     left_join_skipping_nulls,
     without_reserved_keys,
 )
@@ -206,12 +207,12 @@ def checked_headers(src: SourceTables) -> DataFrame:
         F.col("ship_to_address_id").alias("location_id"))
     heads = stage(heads, "order-headers")
     salespeople = src["person"].where(F.col("person_type") == "SP").select("entity_id")
-    heads = flag_missing_keys(heads, "employee_id", salespeople, "_bad_employee",
-                              parent_key="entity_id")
-    heads = flag_missing_keys(heads, "customer_id", src["sales_customer"], "_bad_customer")
-    heads = flag_missing_keys(heads, "location_id", src["address"], "_bad_location",
-                              parent_key="address_id")
-    heads = flag_missing_keys(heads, "territory_id", src["sales_territory"], "_bad_territory")
+    heads = flag_missing_keys_many(heads, [
+        ("employee_id", salespeople, "_bad_employee", "entity_id"),
+        ("customer_id", src["sales_customer"], "_bad_customer", None),
+        ("location_id", src["address"], "_bad_location", "address_id"),
+        ("territory_id", src["sales_territory"], "_bad_territory", None),
+    ])
     reason = (
         F.when(~_in_calendar(F.col("order_date")), F.lit("date_out_of_calendar"))
         .when(F.col("_bad_employee") & (F.col("employee_id") != 0), F.lit("unknown_employee"))
@@ -314,9 +315,18 @@ class MartBuild:
             write_table(self.table(name), path)
         return read_mart_table(self.spark, self.out_dir, name)
 
-    def write_all(self) -> dict[str, DataFrame]:
-        """Writes the dimensions (parents first), then the fact and its rejects."""
-        written = {name: self.write(name) for name in MART_TABLES}
+    def write_all(self, parallelism: int = 4) -> dict[str, DataFrame]:
+        """Writes the dimensions, then the fact and its rejects.
+
+        Dimensions depend only on source tables, so up to ``parallelism`` of
+        them are written at once, as concurrent Spark jobs; the fact follows
+        once all of its parents are written.
+        """
+        dims = [name for name in MART_TABLES if name != "fact_sales"]
+        _ = self.out_dir  # fix the folder before the writers run concurrently
+        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+            written = dict(zip(dims, pool.map(self.write, dims)))
+        written["fact_sales"] = self.write("fact_sales")
         written["fact_sales_rejects"] = self.write("fact_sales_rejects")
         return written
 
