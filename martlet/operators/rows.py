@@ -15,21 +15,22 @@ def _as_list(cols: str | Sequence[str]) -> list[str]:
 
 
 def dedupe_last_wins(df: DataFrame, key: str | Sequence[str],
-                     order_by: Sequence[Column | str]) -> DataFrame:
+                     order_by: Sequence[Column | str],
+                     tie_break: Sequence[str] = ()) -> DataFrame:
     """Keeps one row per key: the first under ``order_by`` (give descending
     columns for "latest wins").
 
     One shuffle on the key; each key's versions are ranked within its task,
-    so the work stays spread however the rows arrived. Ties are broken by
-    every remaining column so the result does not depend on arrival order.
+    so the work stays spread however the rows arrived. Only the key, the
+    ordering columns and the columns used downstream travel through the
+    shuffle. Rows that tie on ``order_by`` are expected to be copies; pass
+    ``tie_break`` columns when they may differ and the pick must not depend
+    on arrival order.
     """
     keys = _as_list(key)
     order_cols = [F.col(c) if isinstance(c, str) else c for c in order_by]
-    named = {c for c in order_by if isinstance(c, str)}
-    tie_break = [F.col(c).asc_nulls_last() for c in df.columns
-                 if c not in keys and c not in named
-                 and not isinstance(df.schema[c].dataType, (T.MapType,))]
-    w = Window.partitionBy(*keys).orderBy(*order_cols, *tie_break)
+    w = Window.partitionBy(*keys).orderBy(*order_cols,
+                                          *[F.col(c).asc_nulls_last() for c in tie_break])
     return (df.withColumn("_version_rank", F.row_number().over(w))
               .where(F.col("_version_rank") == 1)
               .drop("_version_rank"))

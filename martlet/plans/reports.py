@@ -81,23 +81,49 @@ def calendar_rollup(mart: SalesMart) -> DataFrame:
     """Order measures and exact distinct counts at all, year, quarter, month
     and day level of the order date.
 
-    Every order with loaded lines has exactly one row in the order view and
-    one date, so the distinct orders and customers of the fact equal those of
-    the view; the rollup runs over orders, not lines.
+    Every order with loaded lines has one row in the order view and one
+    date, so the fact's distinct orders and customers are those of the view.
+    Additive measures and per-day distinct orders (the days' order sets are
+    disjoint) are summed to one row per day first; the rollup then expands
+    only those day rows. Distinct customers are recounted at each level from
+    distinct (period, customer) pairs, each level derived from the one below,
+    so no order row is multiplied by the number of levels.
     """
+    levels = ["year", "quarter", "month", "date"]
     ot = _with_date_parts(mart.order_totals).withColumnRenamed("order_date", "date")
-    rolled = ot.rollup("year", "quarter", "month", "date").agg(
-        *order_measure_aggs(),
-        F.count_distinct("order_id").alias("distinct_orders"),
-        F.count_distinct("customer_id").alias("distinct_customers"),
+    daily = ot.groupBy(*levels).agg(*order_measure_aggs(),
+                                    F.count_distinct("order_id").alias("distinct_orders"))
+    rolled = daily.rollup(*levels).agg(
+        *reaggregate_order_measures(),
+        F.sum("distinct_orders").cast("bigint").alias("distinct_orders"),
         F.grouping_id().alias("_gid"))
-    level = (F.when(F.col("_gid") == 15, "all").when(F.col("_gid") == 7, "year")
-             .when(F.col("_gid") == 3, "quarter").when(F.col("_gid") == 1, "month")
-             .otherwise("day"))
-    return rolled.select(
-        level.alias("level"), "year", "quarter", "month", "date", "subtotal",
-        total_sales().alias("total_sales"), "order_count",
-        F.col("distinct_orders").cast("bigint"), F.col("distinct_customers").cast("bigint"))
+    pairs = ot.select(*levels, "customer_id").distinct()
+    counts = []
+    for depth in range(len(levels), -1, -1):
+        keys = levels[:depth]
+        if depth < len(levels):
+            pairs = pairs.select(*keys, "customer_id").distinct()
+        counted = pairs.groupBy(*keys).agg(F.count(F.lit(1)).alias("distinct_customers"))
+        counts.append(counted.select(
+            *[F.col(c) if c in keys else F.lit(None).cast(ot.schema[c].dataType).alias(c)
+              for c in levels],
+            F.lit((1 << (len(levels) - depth)) - 1).alias("_gid"), "distinct_customers"))
+    customers = counts[0]
+    for c in counts[1:]:
+        customers = customers.unionByName(c)
+    cond = (rolled["_gid"] == customers["_gid"])
+    for c in levels:
+        cond = cond & rolled[c].eqNullSafe(customers[c])
+    joined = rolled.join(customers, cond, "left")
+    gid = rolled["_gid"]
+    level = (F.when(gid == 15, "all").when(gid == 7, "year").when(gid == 3, "quarter")
+             .when(gid == 1, "month").otherwise("day"))
+    return joined.select(
+        level.alias("level"), *[rolled[c] for c in levels], rolled["subtotal"],
+        total_sales(rolled["subtotal"], rolled["tax_amount"], rolled["freight"])
+        .alias("total_sales"),
+        rolled["order_count"], rolled["distinct_orders"],
+        customers["distinct_customers"].cast("bigint").alias("distinct_customers"))
 
 
 def year_to_date_sales(mart: SalesMart) -> DataFrame:
