@@ -323,6 +323,15 @@ def materialize_sales_summary(spark: SparkSession, source_dir: str) -> DataFrame
                                           fresh_dir(spark, "sales-summary"))
 
 
+def sales_summary_by_year_territory(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the line summary, then rolls it up to order year and selling
+    territory; distinct orders and customers are recounted exactly from the
+    key pairs written beside it."""
+    target = fresh_dir(spark, "sales-summary")
+    cube.materialize_sales_summary(_mart(spark, source_dir), target)
+    return cube.rollup_sales_summary(spark, target, ["year", "territory_id"])
+
+
 def process_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validates and writes every analysis dimension and measure group; returns the log."""
     return cube.process_cube(_mart(spark, source_dir))

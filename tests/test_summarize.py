@@ -59,3 +59,16 @@ def test_filter_on_a_role_attribute(mart):
     want = reports.sales_for_selected_territories(mart).select(
         "territory_id", "total_sales", "order_count")
     assert _set(got) == _set(want)
+
+
+def test_unknown_label_marks_null_keys(spark, mart):
+    from pyspark.sql import functions as F
+    # Lines whose product has no subcategory row get a null key here on purpose.
+    fact = mart.fact_sales.withColumn(
+        "product_id", F.when(F.col("line_id") % 2 == 0, F.col("product_id")))
+    odd = SalesMart(spark, lambda n: fact if n == "fact_sales" else mart.table(n))
+    rows = analysis.summarize(odd, ["line_count"], by=["product.product_name"],
+                              unknown_label="Unknown").collect()
+    names = {r.product__product_name: r.line_count for r in rows}
+    assert names["Unknown"] == fact.where(F.col("product_id").isNull()).count()
+    assert sum(names.values()) == fact.count()
