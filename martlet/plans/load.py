@@ -308,9 +308,12 @@ class MartBuild:
         """Writes one mart table under the output folder and returns it read back."""
         path = f"{self.out_dir}/{name}"
         if name == "fact_sales":
+            # The staged candidates are already hash-partitioned by order id
+            # (from the header-line join), so each task writes its own files
+            # per year with no further shuffle, and an order's lines share a file.
             fact = self.fact_sales.withColumn("order_year", F.year("order_date"))
             write_table(fact, path, sort_by=["order_date", "order_id"],
-                        partition_by=["order_year"], cluster_by=["order_id"])
+                        partition_by=["order_year"])
         else:
             write_table(self.table(name), path)
         return read_mart_table(self.spark, self.out_dir, name)
