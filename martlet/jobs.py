@@ -8,6 +8,8 @@ over a mart derived from the sources.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -115,24 +117,28 @@ def load_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return load_mart(spark, source_dir)
 
 
-def upsert_mart(previous_dir: str, build: MartBuild, out_dir: str) -> dict[str, DataFrame]:
+def upsert_mart(previous_dir: str, build: MartBuild, out_dir: str,
+                parallelism: int = 4) -> dict[str, DataFrame]:
     """Upserts a fresh load into the tables of a previous one and writes the
-    merged tables to ``out_dir`` (Parquet cannot be rewritten while read)."""
+    merged tables to ``out_dir`` (Parquet cannot be rewritten while read).
+    The tables are independent, so up to ``parallelism`` merge at once."""
     spark = build.spark
-    merged = {}
-    for name in MART_TABLES:
+
+    def merge(name: str) -> DataFrame:
         old = read_mart_table(spark, previous_dir, name)
         new = build.table(name)
         key = MART_KEYS[name]
         if name == "fact_sales":
-            table = upsert_fact(old, new, key)
-            table = table.withColumn("order_year", F.year("order_date"))
+            table = upsert_fact(old, new, key).withColumn("order_year", F.year("order_date"))
             write_table(table, f"{out_dir}/{name}", sort_by=["order_date", "order_id"],
                         partition_by=["order_year"])
         else:
             write_table(upsert_dimension(old, new, key), f"{out_dir}/{name}")
-        merged[name] = read_mart_table(spark, out_dir, name)
-    return merged
+        return read_mart_table(spark, out_dir, name)
+
+    build.candidates  # stage the fact candidates once, before the merges start
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        return dict(zip(MART_TABLES, pool.map(merge, MART_TABLES)))
 
 
 def rerun_mart_load(spark: SparkSession, source_dir: str) -> DataFrame:
