@@ -122,3 +122,19 @@ def test_plans_have_no_python_and_push_filters(spark, small_dir):
         .executedPlan().toString()
     assert "PushedFilters: [IsNotNull(territory_id), In(territory_id" in plan or \
         "In(territory_id" in plan
+
+
+def test_rollup_children_add_up_and_genders_add_to_total(spark, small_dir):
+    mart = SalesMart.from_sources(spark, small_dir)
+    rows = reports.calendar_rollup(mart).collect()
+    by_level: dict = {}
+    for r in rows:
+        by_level.setdefault(r.level, []).append(r)
+    total = by_level["all"][0]
+    for level in ("year", "quarter", "month", "day"):
+        assert sum(r.subtotal for r in by_level[level]) == total.subtotal
+        assert sum(r.order_count for r in by_level[level]) == total.order_count
+        assert sum(r.distinct_orders for r in by_level[level]) == total.distinct_orders
+        assert sum(r.distinct_customers for r in by_level[level]) >= total.distinct_customers
+    staff = reports.sales_by_staff_gender(mart).collect()
+    assert sum(r.total_sales for r in staff) == total.total_sales
