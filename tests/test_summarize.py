@@ -72,3 +72,18 @@ def test_unknown_label_marks_null_keys(spark, mart):
     names = {r.product__product_name: r.line_count for r in rows}
     assert names["Unknown"] == fact.where(F.col("product_id").isNull()).count()
     assert sum(names.values()) == fact.count()
+
+
+def test_distinct_orders_by_an_order_attribute(mart):
+    from pyspark.sql import functions as F
+    got = analysis.summarize(mart, ["number_of_sales", "line_count"],
+                             by=["order.customer_id", "customer_territory.territory_group"])
+    home = (mart.dim_customer.join(mart.dim_location, "location_id", "left")
+            .join(mart.dim_state.select("state_id", "territory_id"), "state_id", "left")
+            .join(mart.dim_territory.select("territory_id", "territory_group"),
+                  "territory_id", "left")
+            .select("customer_id", "territory_group"))
+    want = (mart.fact_sales.join(home, "customer_id", "left")
+            .groupBy("customer_id", "territory_group")
+            .agg(F.count_distinct("order_id").alias("n"), F.count(F.lit(1)).alias("lines")))
+    assert _set(got) == _set(want)
