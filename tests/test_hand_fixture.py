@@ -6,6 +6,7 @@ Products (id, list price, cost): (1, 100, 60), (2, 10, 4) and the unsold
 102 (customer 2, staff 8, 2011-04-02, tax 4, freight 1) has (2, 5 x 9);
 order 103 (customer 1, no staff, 2012-01-10, tax 8, no freight) has
 (1, 1 x 100); order 104 (customer 2, staff 7, 2012-02-01) has no lines.
+The people, places and amounts are made up for the test.
 """
 
 from __future__ import annotations

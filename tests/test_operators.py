@@ -117,6 +117,7 @@ def test_flag_missing_keys_and_null_safe_join(spark):
 
 
 def test_text_functions(spark):
+    # Names and addresses here are made up for the test.
     df = spark.createDataFrame(
         [("1 Main St", None, "Ana", "Oakley", 10007, Decimal("4576314.5950")),
          ("2 Side Rd", "Unit 1", None, "X", 2, Decimal("-1234.5000"))],
