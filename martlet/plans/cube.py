@@ -104,7 +104,7 @@ def _measure_groups(mart: SalesMart) -> dict[str, DataFrame]:
             money_sum("list_amount").alias("list_amount"),
             money_sum("cost_amount").alias("cost_amount"),
             F.count(F.lit(1)).alias("line_count")),
-        "customers": mart.dim_customer.groupBy("location_id").agg(
+        "customers": mart.dim_customer.groupBy("customer_id", "location_id").agg(
             F.count(F.lit(1)).alias("customer_count")),
         # Distinct counts cannot be summed, so their cells keep the distinct keys.
         "distinct_orders": swc.select("product_id", *order_keys, "order_id").distinct(),
@@ -154,3 +154,17 @@ def process_cube(mart: SalesMart, target: str | None = None, *,
         log.append((name, "measure_group", "processed", rows, ""))
     return spark.createDataFrame(
         log, "object string, kind string, status string, row_count bigint, detail string")
+
+
+# Measure group of each grain, as written by ``process_cube``.
+GRAIN_GROUPS = {"product": "catalog", "order": "orders", "line": "lines",
+                "customer": "customers", "distinct_orders": "distinct_orders",
+                "distinct_customers": "distinct_customers"}
+# Column of each additive measure in its group's cells.
+CELL_COLUMNS = {"catalog_list_price": "list_price", "catalog_standard_cost": "standard_cost"}
+
+
+def read_cells(spark, target: str) -> dict[str, DataFrame]:
+    """The measure-group cells written by :func:`process_cube`, by grain."""
+    return {grain: spark.read.parquet(f"{target}/measure_groups/{group}")
+            for grain, group in GRAIN_GROUPS.items()}

@@ -21,6 +21,7 @@ from martlet.plans.load import MartBuild
 from martlet.plans.mart import SalesMart
 from martlet.sources.schemas import SOURCE_SCHEMAS
 from martlet.sources.tables import SourceTables
+from tests.compare import normalise
 
 T0 = dt.datetime(2010, 6, 1)
 
@@ -141,3 +142,18 @@ def test_catalog_and_line_grains_differ(mart):
 def test_male_female_unknown_add_up_to_total(mart):
     rows = reports.sales_by_staff_gender(mart).collect()
     assert sum(r.total_sales for r in rows) == 389
+
+
+def test_processed_cells_answer_like_the_rows(spark, mart, tmp_path):
+    from martlet.plans import cube
+    log = cube.process_cube(mart, str(tmp_path / "cube")).collect()
+    assert {r.kind for r in log} == {"dimension", "measure_group"}
+    cells = cube.read_cells(spark, str(tmp_path / "cube"))
+    for measures, by in (
+            (["total_sales", "product_profit", "number_of_sales"], ["date.year"]),
+            (["sales_by_male_staff", "customer_count"], ["customer_territory.territory_group"]),
+            (["catalog_list_price", "product_count", "line_count"], ["subcategory.category_name"]),
+            (["total_sales", "distinct_customers"], ["product.product_id"])):
+        plain = normalise(analysis.summarize(mart, measures, by).collect())
+        fast = normalise(analysis.summarize(mart, measures, by, cells=cells).collect())
+        assert fast == plain, (measures, by)

@@ -87,3 +87,15 @@ def test_distinct_orders_by_an_order_attribute(mart):
             .groupBy("customer_id", "territory_group")
             .agg(F.count_distinct("order_id").alias("n"), F.count(F.lit(1)).alias("lines")))
     assert _set(got) == _set(want)
+
+
+def test_processed_cells_on_the_small_tables(spark, mart, tmp_path):
+    from martlet.plans import cube
+    from tests.compare import normalise
+    cube.process_cube(mart, str(tmp_path / "cube"))
+    cells = cube.read_cells(spark, str(tmp_path / "cube"))
+    measures = ["total_sales", "quantity", "number_of_sales", "customer_count"]
+    by = ["order_customer_territory.territory_group", "date.year"]
+    plain = analysis.summarize(mart, measures[:3], by).collect()
+    fast = analysis.summarize(mart, measures[:3], by, cells=cells).collect()
+    assert normalise(fast) == normalise(plain)
