@@ -11,6 +11,7 @@ distinct keys behind them are written beside it.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -113,22 +114,24 @@ def _measure_groups(mart: SalesMart) -> dict[str, DataFrame]:
 
 
 def process_cube(mart: SalesMart, target: str | None = None, *,
-                 on_key_error: str = "report") -> DataFrame:
+                 on_key_error: str = "report", parallelism: int = 4) -> DataFrame:
     """Validates every analysis dimension, then writes every measure group.
 
     With ``on_key_error="stop"`` a duplicate key or a broken attribute
     dependency raises :class:`martlet.plans.checks.ModelValidationError`
     before anything is written. With ``"report"`` the offending members are
     reported in the log, a duplicated location keeps its smallest store name,
-    and processing continues. Returns the processing log: one row per
-    object with its kind, status, row count and detail.
+    and processing continues. Objects are independent, so up to
+    ``parallelism`` of them are processed at once. Returns the processing
+    log: one row per object with its kind, status, row count and detail.
     """
     spark = mart.spark
     target = target or fresh_dir(spark, "cube")
-    log: list[tuple[str, str, str, int, str]] = []
-    dependency = checks.check_attribute_dependencies(mart)
-    dep_rows = dependency.limit(20).collect()
-    for name, (df, key) in _dimension_tables(mart).items():
+    dep_rows = checks.check_attribute_dependencies(mart).limit(20).collect()
+    dims = _dimension_tables(mart)
+
+    def validate(item):
+        name, (df, key) = item
         dupes = check_primary_key(df, key, name).limit(5).collect()
         problems = [f"duplicate key {r.key_value} ({r.row_count} rows)" for r in dupes]
         if name == "location":
@@ -137,21 +140,35 @@ def process_cube(mart: SalesMart, target: str | None = None, *,
         if name == "date":
             problems += [f"month {r.member} has {r.value_count} quarters" for r in dep_rows
                          if r.rule == "month_quarter"]
-        if problems and on_key_error == "stop":
-            raise checks.ModelValidationError(f"dimension {name}: {problems}")
+        return name, problems
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        found = dict(pool.map(validate, dims.items()))
+    if on_key_error == "stop":
+        bad = {name: p for name, p in found.items() if p}
+        if bad:
+            raise checks.ModelValidationError(f"dimensions failed validation: {bad}")
+
+    def write_dimension(item):
+        name, (df, key) = item
+        problems = found[name]
         if name == "location" and problems:
             w = Window.partitionBy("location_id").orderBy(F.col("store_name").asc_nulls_last())
             df = df.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
         path = f"{target}/dimensions/{name}"
         write_table(df, path)
-        rows = spark.read.parquet(path).count()
-        log.append((name, "dimension", "processed_with_errors" if problems else "processed",
-                    rows, "; ".join(problems)))
-    for name, cells in _measure_groups(mart).items():
+        status = "processed_with_errors" if problems else "processed"
+        return (name, "dimension", status, spark.read.parquet(path).count(), "; ".join(problems))
+
+    def write_group(item):
+        name, group = item
         path = f"{target}/measure_groups/{name}"
-        write_table(cells, path)
-        rows = spark.read.parquet(path).count()
-        log.append((name, "measure_group", "processed", rows, ""))
+        write_table(group, path)
+        return (name, "measure_group", "processed", spark.read.parquet(path).count(), "")
+
+    with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        log = list(pool.map(write_dimension, dims.items()))
+        log += list(pool.map(write_group, _measure_groups(mart).items()))
     return spark.createDataFrame(
         log, "object string, kind string, status string, row_count bigint, detail string")
 
