@@ -26,7 +26,9 @@ SUMMARY_KEYS = ["order_date", "territory_id", "product_id"]
 
 
 def sales_summary(mart: SalesMart) -> DataFrame:
-    """Line measures per (order date, selling territory, product) present."""
+    """Line measures per (order date, selling territory, product) present,
+    as one lazy plan (see :func:`materialize_sales_summary` for the written,
+    roll-up friendly form)."""
     return mart.sales_with_cost.groupBy(*SUMMARY_KEYS).agg(
         F.sum("quantity").cast("bigint").alias("quantity"),
         money_sum(line_amount("quantity", "unit_price")).alias("line_amount"),
@@ -40,15 +42,34 @@ def sales_summary(mart: SalesMart) -> DataFrame:
 def materialize_sales_summary(mart: SalesMart, target: str) -> DataFrame:
     """Writes the summary under ``target`` (partitioned by order year, sorted
     by date) with the distinct (keys, order) and (keys, customer) pairs that
-    keep distinct counts exact at coarser levels; returns the summary."""
+    keep distinct counts exact at coarser levels; returns the summary.
+
+    The pairs are written first; the summary's distinct counts are then
+    plain row counts of the pairs, joined to the sums on the same keys, so
+    no line is expanded once per distinct column.
+    """
+    spark = mart.spark
     year = F.year("order_date").alias("order_year")
-    write_table(sales_summary(mart).withColumn("order_year", year), f"{target}/summary",
-                sort_by=["order_date"], partition_by=["order_year"])
-    for name, col in (("order_keys", "order_id"), ("customer_keys", "customer_id")):
+    counts = []
+    for name, col, out in (("order_keys", "order_id", "distinct_orders"),
+                           ("customer_keys", "customer_id", "distinct_customers")):
         pairs = mart.fact_sales.select(*SUMMARY_KEYS, col).distinct()
         write_table(pairs.withColumn("order_year", year), f"{target}/{name}",
                     sort_by=["order_date"], partition_by=["order_year"])
-    spark = mart.spark
+        counts.append(spark.read.parquet(f"{target}/{name}").groupBy(*SUMMARY_KEYS)
+                      .agg(F.count(F.lit(1)).alias(out)))
+    sums = mart.sales_with_cost.groupBy(*SUMMARY_KEYS).agg(
+        F.sum("quantity").cast("bigint").alias("quantity"),
+        money_sum(line_amount("quantity", "unit_price")).alias("line_amount"),
+        money_sum("list_amount").alias("list_amount"),
+        money_sum("cost_amount").alias("cost_amount"),
+        F.count(F.lit(1)).alias("line_count"))
+    summary = (sums.join(counts[0], SUMMARY_KEYS).join(counts[1], SUMMARY_KEYS)
+               .select(*SUMMARY_KEYS, "quantity", "line_amount", "list_amount", "cost_amount",
+                       "line_count", F.col("distinct_orders").cast("bigint"),
+                       F.col("distinct_customers").cast("bigint")))
+    write_table(summary.withColumn("order_year", year), f"{target}/summary",
+                sort_by=["order_date"], partition_by=["order_year"])
     return spark.read.parquet(f"{target}/summary").drop("order_year")
 
 
