@@ -36,9 +36,10 @@ def amount_text(amount: Column | str, decimals: int = 2) -> Column:
 
 
 def currency_text(amount: Column | str, symbol: str = "$", decimals: int = 2) -> Column:
-    """Currency display text such as ``$1,234.50`` or ``-$1,234.50``."""
-    a = _c(amount)
-    body = amount_text(F.abs(a), decimals)
-    return F.when(a < 0, F.concat(F.lit("-" + symbol), body)).otherwise(
+    """Currency display text such as ``$1,234.50`` or ``-$1,234.50``; an
+    amount that rounds to zero shows no sign."""
+    rounded = F.round(_c(amount), decimals)
+    body = amount_text(F.abs(rounded), decimals)
+    return F.when(rounded < 0, F.concat(F.lit("-" + symbol), body)).otherwise(
         F.concat(F.lit(symbol), body)
     )

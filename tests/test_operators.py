@@ -6,7 +6,7 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from martlet.functions.text import amount_text, join_address_lines, member_label
+from martlet.functions.text import amount_text, currency_text, join_address_lines, member_label
 from martlet.operators import (
     add_default_members,
     check_allowed_values,
@@ -128,3 +128,10 @@ def test_text_functions(spark):
     assert rows[0].a == "1 Main St " and rows[1].a == "2 Side Rd Unit 1"
     assert rows[0].n == "Ana Oakley - 10007" and rows[1].n is None
     assert rows[0].t == "4,576,314.60" and rows[1].t == "-1,234.50"
+
+
+def test_currency_text(spark):
+    df = spark.createDataFrame([(Decimal("1234.505"),), (Decimal("-0.004"),), (None,)],
+                               "a decimal(38,4)")
+    got = [r.t for r in df.select(currency_text("a").alias("t")).collect()]
+    assert got == ["$1,234.51", "$0.00", None]

@@ -82,8 +82,10 @@ def test_approximate_answers_within_bounds(spark, request, folder_name):
         values = subtotals[r.year]
         for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             share = sum(1 for x in values if x <= v) / len(values)
+            below = sum(1 for x in values if x < v) / len(values)
             lo = max(0.0, q - 0.01 - 1.0 / len(values))
             assert lo <= share, (r.year, q)
+            assert below <= q + 0.01 + 1.0 / len(values), (r.year, q)
 
 
 @pytest.mark.parametrize("folder_name", FOLDERS)
@@ -138,3 +140,11 @@ def test_rollup_children_add_up_and_genders_add_to_total(spark, small_dir):
         assert sum(r.distinct_customers for r in by_level[level]) >= total.distinct_customers
     staff = reports.sales_by_staff_gender(mart).collect()
     assert sum(r.total_sales for r in staff) == total.total_sales
+
+
+def test_load_never_shuffles_orders_on_a_foreign_key(spark, small_dir):
+    from martlet.plans.load import checked_headers
+    heads = checked_headers(SourceTables(spark, small_dir))
+    plan = heads._jdf.queryExecution().executedPlan().toString()
+    for key in ("employee_id", "customer_id", "location_id", "territory_id"):
+        assert f"hashpartitioning({key}" not in plan, key
