@@ -136,9 +136,11 @@ def upsert_mart(previous_dir: str, build: MartBuild, out_dir: str,
             write_table(upsert_dimension(old, new, key), f"{out_dir}/{name}")
         return read_mart_table(spark, out_dir, name)
 
-    build.candidates  # stage the fact candidates once, before the merges start
+    # The fact merge is the longest, so it starts first; only it stages the
+    # fact candidates.
+    names = ["fact_sales"] + [n for n in MART_TABLES if n != "fact_sales"]
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        return dict(zip(MART_TABLES, pool.map(merge, MART_TABLES)))
+        return dict(zip(names, pool.map(merge, names)))
 
 
 def rerun_mart_load(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -322,13 +322,16 @@ class MartBuild:
         """Writes the dimensions, then the fact and its rejects.
 
         Dimensions depend only on source tables, so up to ``parallelism`` of
-        them are written at once, as concurrent Spark jobs; the fact follows
-        once all of its parents are written.
+        them are written at once, as concurrent Spark jobs, while the fact
+        candidates are staged beside them; the fact is written once all of
+        its parents are.
         """
         dims = [name for name in MART_TABLES if name != "fact_sales"]
         _ = self.out_dir  # fix the folder before the writers run concurrently
-        with ThreadPoolExecutor(max_workers=parallelism) as pool:
+        with ThreadPoolExecutor(max_workers=parallelism + 1) as pool:
+            staged = pool.submit(lambda: self.candidates)
             written = dict(zip(dims, pool.map(self.write, dims)))
+            staged.result()
         written["fact_sales"] = self.write("fact_sales")
         written["fact_sales_rejects"] = self.write("fact_sales_rejects")
         return written
