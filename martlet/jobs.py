@@ -25,7 +25,7 @@ from martlet.operators.graph import linked_groups
 from martlet.plans import analysis, checks, cube, forecast, reports, segments, sketches
 from martlet.plans import dimensions as dims
 from martlet.plans.calendar import build_calendar
-from martlet.plans.load import MartBuild, latest_headers, latest_lines, read_mart_table
+from martlet.plans.load import MartBuild, latest_headers, read_mart_table
 from martlet.plans.mart import SalesMart
 from martlet.sources.schemas import MART_KEYS, MART_SCHEMAS, MART_TABLES
 from martlet.streaming import orders as orders_stream

@@ -4,7 +4,6 @@ lines with product cost, and locations with their store."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from martlet.functions.money import line_amount, money_sum
 
