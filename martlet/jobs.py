@@ -24,7 +24,7 @@ from martlet.operators import (
 from martlet.operators.graph import linked_groups
 from martlet.plans import analysis, checks, cube, forecast, reports, segments, sketches
 from martlet.plans import dimensions as dims
-from martlet.plans.calendar import build_calendar
+from martlet.plans import calendar as calendar_plan
 from martlet.plans.load import MartBuild, latest_headers, read_mart_table
 from martlet.plans.mart import SalesMart
 from martlet.sources.schemas import MART_KEYS, MART_SCHEMAS, MART_TABLES
@@ -63,9 +63,9 @@ load_dim_product = _write_one("dim_product")
 load_dim_order_charges = _write_one("dim_order_charges")
 
 
-def build_calendar_job(spark: SparkSession, source_dir: str) -> DataFrame:
+def build_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     """The generated calendar (it reads no source table)."""
-    return build_calendar(spark)
+    return calendar_plan.build_calendar(spark)
 
 
 def load_fact_sales(spark: SparkSession, source_dir: str) -> DataFrame:

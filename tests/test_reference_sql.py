@@ -10,7 +10,7 @@ from martlet.plans.sql import available, reference_sql
 from tests.compare import assert_same_rows
 from tests.conftest import duck_for
 
-JOB_FOR = {"build_calendar": "build_calendar_job"}
+JOB_FOR: dict[str, str] = {}
 
 NAMES = available()
 
