@@ -86,13 +86,15 @@ def by_group(df: DataFrame, keys: list[str], work: Callable[[tuple, pa.Table], I
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         waiting: list[pa.RecordBatch] = []
+        size = 0
         for key, table in tables(batches):
             for columns in work(key, table):
                 waiting.append(pa.record_batch([pa.array(columns[field.name], field.type)
                                                 for field in out], schema=out))
-            if len(waiting) >= 2000 or sum(batch.nbytes for batch in waiting) >= 1 << 24:
+                size += waiting[-1].nbytes
+            if len(waiting) >= 2000 or size >= 1 << 24:
                 yield from pa.Table.from_batches(waiting).combine_chunks().to_batches()
-                waiting = []
+                waiting, size = [], 0
         yield from pa.Table.from_batches(waiting, out).combine_chunks().to_batches()
 
     return spread.sortWithinPartitions(*keys).mapInArrow(run, schema)
