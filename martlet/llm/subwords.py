@@ -18,7 +18,6 @@ alike, an empty table gives an empty result, further columns are ignored.
 
 from __future__ import annotations
 
-import os
 import re
 from collections.abc import Iterator
 
@@ -32,7 +31,7 @@ from martlet.llm.blocks import arrow_schema
 
 MARK = "▁"
 # Words and piece pairs that a task remembers; beyond it a memory starts anew.
-REMEMBERED = 500_000
+REMEMBERED = 400_000
 
 _MARKED_WORD = re.compile(f"\n|{MARK}+[^{MARK}\n]*|[^{MARK}\n]+")
 
@@ -81,14 +80,19 @@ class PieceModel:
         """Ids of each of the sorted ``words`` as little-endian 32-bit integers."""
         before = ""
         last, ids = [""], [b""]
+        numbers, longest = self.ids, self.longest
         for word in words:
-            shared = len(os.path.commonprefix([before, word]))
+            shared, most = 0, min(len(before), len(word))
+            while shared < most and before[shared] == word[shared]:
+                shared += 1
             del last[shared + 1:], ids[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
-                for start in range(max(0, end - self.longest), end):
+                for start in range(end - longest if end > longest else 0, end):
                     piece = word[start:end]
-                    number = self.ids.get(piece)
-                    if number is not None and (not start or self.fits(last[start], piece)):
+                    if piece not in numbers:
+                        continue
+                    number = numbers[piece]
+                    if not start or self.fits(last[start], piece):
                         last.append(piece)
                         ids.append(ids[start] + number.to_bytes(4, "little"))
                         break
