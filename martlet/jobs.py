@@ -375,6 +375,32 @@ def summarize(spark: SparkSession, source_dir: str) -> DataFrame:
     return analysis.summarize_example(_mart(spark, source_dir))
 
 
+def summarize_from_cells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Sales by order year, selling territory group and product category,
+    answered from the measure-group cells that model processing writes."""
+    mart = _mart(spark, source_dir)
+    target = fresh_dir(spark, "cube")
+    cube.process_cube(mart, target, on_key_error="report")
+    result = analysis.summarize(
+        mart, ["quantity", "list_amount", "cost_amount", "product_profit", "line_count",
+               "distinct_orders", "distinct_customers", "total_sales"],
+        by=["date.year", "territory.territory_group", "subcategory.category_id",
+            "subcategory.category_name"], cells=cube.read_cells(spark, target))
+    return result.toDF(*[c.rpartition("__")[2] for c in result.columns])
+
+
+def customer_territory_sales(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Order, line and customer measures side by side, by order year and the
+    territory group of the customer's home."""
+    result = analysis.summarize(
+        _mart(spark, source_dir),
+        ["subtotal", "total_sales", "order_count", "quantity", "list_amount", "cost_amount",
+         "line_count", "distinct_customers", "customer_count"],
+        by=["date.year", "order_customer_territory.territory_group"])
+    return result.withColumnsRenamed({"date__year": "year",
+                                      "order_customer_territory__territory_group": "home_territory_group"})
+
+
 def monthly_sales_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
     """Six months of total sales forecast per selling territory."""
     return forecast.monthly_sales_forecast(_mart(spark, source_dir))

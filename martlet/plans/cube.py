@@ -12,8 +12,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
+from functools import reduce
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.functions.money import line_amount, money_sum, order_measure_aggs
@@ -134,62 +135,53 @@ def _measure_groups(mart: SalesMart) -> dict[str, DataFrame]:
     }
 
 
+def _key_errors(mart: SalesMart) -> DataFrame:
+    """Members that break a dimension's key or attribute rules: (object, rule, member, rows)."""
+    found = [check_primary_key(df, key, name).select(
+        F.col("table_name").alias("object"), F.lit("duplicate_key").alias("rule"),
+        F.col("key_value").alias("member"), F.col("row_count").alias("rows"))
+        for name, (df, key) in _dimension_tables(mart).items()]
+    broken = checks.check_attribute_dependencies(mart).select(
+        F.when(F.col("rule") == "month_quarter", "date").otherwise("location").alias("object"),
+        "rule", "member", F.col("value_count").cast("bigint").alias("rows"))
+    return reduce(DataFrame.unionByName, [*found, broken])
+
+
 def process_cube(mart: SalesMart, target: str | None = None, *,
-                 on_key_error: str = "report", parallelism: int = 4) -> DataFrame:
+                 on_key_error: str = "stop", parallelism: int = 4) -> DataFrame:
     """Validates every analysis dimension, then writes every measure group.
 
-    With ``on_key_error="stop"`` a duplicate key or a broken attribute
-    dependency raises :class:`martlet.plans.checks.ModelValidationError`
-    before anything is written. With ``"report"`` the offending members are
-    reported in the log, a duplicated location keeps its smallest store name,
-    and processing continues. Objects are independent, so up to
-    ``parallelism`` of them are processed at once. Returns the processing
-    log: one row per object with its kind, status, row count and detail.
+    All members with a duplicate key or a broken attribute dependency are
+    written to ``key_errors`` under ``target``. With ``on_key_error="stop"``
+    such a dimension fails and nothing else is processed; with ``"report"``
+    processing goes on and keeps every row, all store names of a location
+    included. Objects are independent, so up to ``parallelism`` of them are
+    processed at once. Returns the processing log: one row per object with its
+    kind, status (processed, processed_with_errors, failed or skipped), row
+    count and detail.
     """
+    if on_key_error not in ("stop", "report"):
+        raise ValueError("on_key_error is 'stop' or 'report'")
     spark = mart.spark
     target = target or fresh_dir(spark, "cube")
-    dep_rows = checks.check_attribute_dependencies(mart).limit(20).collect()
-    dims = _dimension_tables(mart)
-
-    def validate(item):
-        name, (df, key) = item
-        dupes = check_primary_key(df, key, name).limit(5).collect()
-        problems = [f"duplicate key {r.key_value} ({r.row_count} rows)" for r in dupes]
-        if name == "location":
-            problems += [f"{r.member} has {r.value_count} store names" for r in dep_rows
-                         if r.rule == "location_store"]
-        if name == "date":
-            problems += [f"month {r.member} has {r.value_count} quarters" for r in dep_rows
-                         if r.rule == "month_quarter"]
-        return name, problems
-
-    with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        found = dict(pool.map(validate, dims.items()))
-    if on_key_error == "stop":
-        bad = {name: p for name, p in found.items() if p}
-        if bad:
-            raise checks.ModelValidationError(f"dimensions failed validation: {bad}")
-
-    def write_dimension(item):
-        name, (df, key) = item
-        problems = found[name]
-        if name == "location" and problems:
-            w = Window.partitionBy("location_id").orderBy(F.col("store_name").asc_nulls_last())
-            df = df.withColumn("_r", F.row_number().over(w)).where("_r = 1").drop("_r")
-        path = f"{target}/dimensions/{name}"
-        write_table(df, path)
-        status = "processed_with_errors" if problems else "processed"
-        return (name, "dimension", status, spark.read.parquet(path).count(), "; ".join(problems))
-
-    def write_group(item):
-        name, group = item
-        path = f"{target}/measure_groups/{name}"
-        write_table(group, path)
-        return (name, "measure_group", "processed", spark.read.parquet(path).count(), "")
+    errors_path = write_table(_key_errors(mart), f"{target}/key_errors")
+    errors = {row["object"]: row["count"] for row in
+              spark.read.parquet(errors_path).groupBy("object").count().collect()}
+    objects = [(name, "dimension", df) for name, (df, _) in _dimension_tables(mart).items()]
+    objects += [(name, "measure_group", df) for name, df in _measure_groups(mart).items()]
+
+    def process(item: tuple[str, str, DataFrame]) -> tuple[str, str, str, int, str]:
+        name, kind, df = item
+        bad = errors.get(name, 0) if kind == "dimension" else 0
+        detail = f"{bad} members in {errors_path}" if bad else ""
+        if errors and on_key_error == "stop":
+            return name, kind, "failed" if bad else "skipped", 0, detail
+        path = write_table(df, f"{target}/{kind}s/{name}")
+        return (name, kind, "processed_with_errors" if bad else "processed",
+                spark.read.parquet(path).count(), detail)
 
     with ThreadPoolExecutor(max_workers=parallelism) as pool:
-        log = list(pool.map(write_dimension, dims.items()))
-        log += list(pool.map(write_group, _measure_groups(mart).items()))
+        log = list(pool.map(process, objects))
     return spark.createDataFrame(
         log, "object string, kind string, status string, row_count bigint, detail string")
 

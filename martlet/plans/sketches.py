@@ -24,12 +24,30 @@ def approx_distinct_customers_by_month(mart: SalesMart, rsd: float = 0.01) -> Da
 
 def approx_order_value_quantiles(mart: SalesMart, accuracy: int = 10_000) -> DataFrame:
     """Median, 90th and 99th percentile of order subtotal per order year.
-    The rank error is at most 1 / ``accuracy`` of each year's orders."""
-    q = F.percentile_approx(F.col("subtotal").cast("double"), [0.5, 0.9, 0.99], accuracy)
-    per_year = (mart.order_totals.groupBy(F.year("order_date").alias("year"))
-                .agg(q.alias("_q")))
-    return per_year.select("year", *[F.col("_q")[i].cast("double").alias(name)
-                                     for i, name in enumerate(["p50", "p90", "p99"])])
+
+    A grouped pass after the estimate counts the orders at or below it and
+    below it. Where many orders share the estimated value, or a year has few
+    orders, the next smaller subtotal may hold a share closer to the quantile;
+    the closer of the two is returned.
+    """
+    shares = {"p50": 0.5, "p90": 0.9, "p99": 0.99}
+    totals = mart.order_totals.select(F.year("order_date").alias("year"),
+                                      F.col("subtotal").cast("double").alias("value"))
+    estimates = totals.groupBy("year").agg(
+        F.percentile_approx("value", list(shares.values()), accuracy).alias("_estimates"))
+    compared = totals.join(estimates, "year")
+    counts = [F.count("value").alias("_n")]
+    for i, name in enumerate(shares):
+        estimate = F.col("_estimates")[i]
+        counts += [F.any_value(estimate).alias(name),
+                   F.count_if(F.col("value") <= estimate).alias(f"_{name}_reached"),
+                   F.count_if(F.col("value") < estimate).alias(f"_{name}_below"),
+                   F.max(F.when(F.col("value") < estimate, F.col("value"))).alias(f"_{name}_before")]
+    away = lambda count, share: F.abs(F.col(count) / F.col("_n") - F.lit(share))
+    return compared.groupBy("year").agg(*counts).select("year", *[
+        F.when((F.col(f"_{name}_below") > 0)
+               & (away(f"_{name}_below", share) < away(f"_{name}_reached", share)), F.col(f"_{name}_before"))
+        .otherwise(F.col(name)).alias(name) for name, share in shares.items()])
 
 
 def approx_top_products(mart: SalesMart, min_share: float = 0.02) -> DataFrame:

@@ -146,7 +146,7 @@ def test_male_female_unknown_add_up_to_total(mart):
 
 def test_processed_cells_answer_like_the_rows(spark, mart, tmp_path):
     from martlet.plans import cube
-    log = cube.process_cube(mart, str(tmp_path / "cube")).collect()
+    log = cube.process_cube(mart, str(tmp_path / "cube"), on_key_error="report").collect()
     assert {r.kind for r in log} == {"dimension", "measure_group"}
     cells = cube.read_cells(spark, str(tmp_path / "cube"))
     for measures, by in (

@@ -82,10 +82,11 @@ def test_approximate_answers_within_bounds(spark, request, folder_name):
         values = subtotals[r.year]
         for q, v in ((0.5, r.p50), (0.9, r.p90), (0.99, r.p99)):
             share = sum(1 for x in values if x <= v) / len(values)
-            below = sum(1 for x in values if x < v) / len(values)
-            lo = max(0.0, q - 0.01 - 1.0 / len(values))
-            assert lo <= share, (r.year, q)
-            assert below <= q + 0.01 + 1.0 / len(values), (r.year, q)
+            reachable = [i / len(values) for i, x in enumerate(sorted(values), 1)
+                         if i == len(values) or sorted(values)[i] > x]
+            # Only a year in which no value meets the bound may miss it.
+            assert abs(share - q) <= 0.01 + 1e-9 or \
+                all(abs(other - q) > 0.01 + 1e-9 for other in reachable), (r.year, q)
 
 
 @pytest.mark.parametrize("folder_name", FOLDERS)

@@ -92,7 +92,7 @@ def test_distinct_orders_by_an_order_attribute(mart):
 def test_processed_cells_on_the_small_tables(spark, mart, tmp_path):
     from martlet.plans import cube
     from tests.compare import normalise
-    cube.process_cube(mart, str(tmp_path / "cube"))
+    cube.process_cube(mart, str(tmp_path / "cube"), on_key_error="report")
     cells = cube.read_cells(spark, str(tmp_path / "cube"))
     measures = ["total_sales", "quantity", "number_of_sales", "customer_count"]
     by = ["order_customer_territory.territory_group", "date.year"]
