@@ -81,7 +81,7 @@ def learn_weights(groups: np.ndarray, values: np.ndarray, counts: np.ndarray) ->
         parts *= (counts / parts.sum(axis=1))[:, None]
         sums = np.stack([np.bincount(groups, part, FREQUENCY_BUCKETS) for part in parts.T], axis=1)
         # A little of every estimate stays, so no text becomes impossible.
-        sums += 0.01
+        sums = sums + 0.01
         # An unseen first word says nothing about pairs.
         sums[0, 0] = 0
         weights = sums / sums.sum(axis=1, keepdims=True)

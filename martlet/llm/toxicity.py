@@ -124,7 +124,7 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int =
                                "bias": pa.array([model.bias])})
 
     row = examples.coalesce(1).mapInArrow(run, "weights binary, bias double").first()
-    return ToxicityModel(np.frombuffer(row["weights"], "<f4"), row["bias"])
+    return ToxicityModel(np.frombuffer(row["weights"], "<f4"), row["bias"]) if row else fit([], [])
 
 
 def toxicity_score(spark: SparkSession, model: ToxicityModel) -> Callable[[Column], Column]:
