@@ -230,7 +230,9 @@ def test_toxicity_finds_unseen_misspellings(spark, empty):
     rows = [(i, text("blorgified" if i % 2 else rng.choice(words)), i % 2) for i in range(400)]
     frame = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
     model = toxicity.train_toxicity(frame.drop("toxic"), frame.drop("text"))
-    asked = spark.createDataFrame([(0, text("blorgifid")), (1, text()), (2, ""), (3, None)], "doc_id long, text string")
+    clean = text()
+    asked = spark.createDataFrame([(0, text("blorgifid")), (1, clean), (2, ""), (3, None), (4, clean)],
+                                  "doc_id long, text string").coalesce(1)
     got = {r.doc_id: r.score for r in toxicity.score_toxicity(asked, model).collect()}
-    assert got[0] > 0.5 > got[1] and got[2] == got[3] == pytest.approx(0.5, abs=0.01)
+    assert got[0] > 0.5 > got[1] == got[4] and got[2] == got[3] == pytest.approx(0.5, abs=0.01)
     assert toxicity.score_toxicity(empty, toxicity.train_toxicity(empty, frame.limit(0))).count() == 0
