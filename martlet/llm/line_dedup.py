@@ -5,8 +5,8 @@ or replaced between them. Cut into ``edits + 1`` segments, one of two such
 lines has a segment that the other holds unchanged, shifted by no more than
 the edits. Each distinct line therefore files its segments in an index by line
 length, position and content, and probes the index with the substrings that
-could match there. Lines that meet are verified by a banded, bit-parallel edit
-distance.
+could match there. Lines that meet there form a family, in which each line
+looks for an earlier one by a banded, bit-parallel edit distance.
 
 Of lines that are equal, the document with the smallest id keeps its first
 one. Of lines that nearly agree, the one that occurs in the smallest id goes
@@ -37,6 +37,10 @@ EDITS = 2
 SHORTEST = 20
 # Index entries of one task; entries are about 24 bytes.
 BUCKET_ENTRIES = 1_500_000
+# Lines under one index key beyond which they are not compared by letter counts first.
+CROWD = 64
+# Lines of one family that are compared in one task.
+FAMILY_BLOCK = 2000
 
 
 def line_spans(offsets: np.ndarray, data: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -123,38 +127,67 @@ def profiles(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray
     return counts.view(np.uint64).ravel()
 
 
-def _near_pairs(table: pa.Table, edits: int) -> Iterator[dict]:
-    """Lines that meet in the index of one bucket and have nearly equal letter counts."""
+def _meetings(table: pa.Table, edits: int) -> Iterator[dict]:
+    """Lines that meet another with nearly equal letter counts in the index of one bucket.
+
+    Returns them by the index key they meet under. Under a key with many lines
+    all of them are returned, so the work grows with their number only.
+    """
     sent = [unpack(value) for value in table["entries"].to_pylist()]
     key, line, profile, files = (np.concatenate([part[name].to_numpy(zero_copy_only=False) for part in sent])
                                  for name in ("key", "line", "profile", "files"))
-    order = np.lexsort((line, key))
+    order = np.lexsort((~files, line, key))
     key, line, profile, files = key[order], line[order], profile[order], files[order]
     again = np.zeros(len(key), bool)
-    again[1:] = (key[1:] == key[:-1]) & (line[1:] == line[:-1]) & (files[1:] == files[:-1])
+    again[1:] = (key[1:] == key[:-1]) & (line[1:] == line[:-1])
     key, line, profile, files = key[~again], line[~again], profile[~again], files[~again]
+    group = np.cumsum(np.concatenate([[True], key[1:] != key[:-1]])) - 1 if len(key) else np.zeros(0, int)
+    size, filed = np.bincount(group), np.bincount(group, files)
+    meets = (size[group] > CROWD) & (filed[group] > 0)
     counts = profile.view(np.uint8).reshape(-1, 8).astype(np.int16)
     # Each entry meets those after it with the same key, one distance at a time.
-    step, alive = 1, np.arange(len(key))
-    while True:
+    step, alive = 1, np.flatnonzero((size[group] <= CROWD) & (filed[group] > 0))
+    while len(alive):
         alive = alive[alive + step < len(key)]
         alive = alive[key[alive] == key[alive + step]]
-        if not len(alive):
-            return
-        other = alive + step
-        useful = (files[alive] | files[other]) & (line[alive] != line[other])
-        a, b = alive[useful], other[useful]
-        away = np.abs(counts[a] - counts[b])
-        near = np.minimum(away, 256 - away).sum(axis=1) <= 2 * edits
-        if near.any():
-            pair = np.sort(np.stack([line[a[near]], line[b[near]]]).view(np.int64), axis=0)
-            yield {"line": pair[0], "other": pair[1]}
+        useful = alive[files[alive] | files[alive + step]]
+        away = np.abs(counts[useful] - counts[useful + step])
+        near = useful[np.minimum(away, 256 - away).sum(axis=1) <= 2 * edits]
+        meets[near] = meets[near + step] = True
         step += 1
-
-
-def similar_lines(documents: DataFrame, edits: int = EDITS, shortest: int = SHORTEST,
-                  text_column: str = "text") -> DataFrame:
-    """Pairs of distinct lines within ``edits`` edits, as hashes ``line`` < ``other``."""
+    if meets.any():
+        yield {"key": key[meets].view(np.int64), "line": line[meets].view(np.int64)}
+
+
+def _varied(table: pa.Table, edits: int) -> Iterator[dict]:
+    """Lines of one group that ask for an earlier line within ``edits`` edits and have one."""
+    if len(table) < 2:
+        return
+    line, first = table["line"].to_numpy(), table["first"].to_numpy()
+    order = np.lexsort((line, first))
+    asks = table["asks"].to_numpy()[order]
+    texts = table["content"].take(pa.array(order)).to_pylist()
+    raw = [np.frombuffer(text.encode("utf-8", "replace"), np.uint8) for text in texts]
+    ends = np.cumsum([len(data) for data in raw])
+    letters = profiles(np.concatenate(raw), np.concatenate([[0], ends[:-1]]), ends)
+    counts = letters.view(np.uint8).reshape(-1, 8).astype(np.int16)
+    found = []
+    for at in np.flatnonzero(asks):
+        away = np.abs(counts[:at] - counts[at])
+        near = np.flatnonzero(np.minimum(away, 256 - away).sum(axis=1) <= 2 * edits)
+        if any(edit_distance(texts[other], texts[at], edits) <= edits for other in near):
+            found.append(line[order[at]])
+    if found:
+        yield {"line": found}
+
+
+def varied_lines(documents: DataFrame, firsts: DataFrame, edits: int = EDITS, shortest: int = SHORTEST,
+                 text_column: str = "text", block: int = FAMILY_BLOCK) -> DataFrame:
+    """Hashes of the lines within ``edits`` edits of an earlier one.
+
+    ``firsts`` holds each ``line`` and the smallest document id it occurs in,
+    ``first``; lines are in the order of both.
+    """
     texts = documents.select(F.col(text_column).alias("text"))
     size = texts.agg(F.sum(F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1)).first()[0] or 1
     buckets = int(size * len(probe_plan(edits)) // BUCKET_ENTRIES) + 1
@@ -188,10 +221,10 @@ def similar_lines(documents: DataFrame, edits: int = EDITS, shortest: int = SHOR
                                    pa.array([data for _, data in rows], pa.binary())], names=["bucket", "entries"])
 
     entries = texts.mapInArrow(index, "bucket int, entries binary")
-    met = stage(by_group(entries, ["bucket"], lambda _, table: _near_pairs(table, edits),
-                         "line long, other long").distinct(), "line-pairs")
+    met = stage(by_group(entries, ["bucket"], lambda _, table: _meetings(table, edits),
+                         "key long, line long"), "line-meetings")
 
-    ends = met.select(F.explode(F.array("line", "other")).alias("line")).distinct()
+    ends = met.select("line").distinct()
     wanted = key_filter(ends, "line")
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -208,13 +241,25 @@ def similar_lines(documents: DataFrame, edits: int = EDITS, shortest: int = SHOR
     contents = (texts.mapInArrow(lines, "line long, content string").where(wanted(F.col("line")))
                 .join(ends, "line", "left_semi").groupBy("line").agg(F.min("content").alias("content")))
 
-    @F.pandas_udf("int")
-    def distance(a, b):
-        return pd.Series([edit_distance(x, y, edits) for x, y in zip(a, b)], dtype="int32")
+    # Lines that meet under one key form a family. It is dealt into blocks, and
+    # most of its lines find an earlier one in their own.
+    families = met.groupBy("key").agg(F.ceil(F.count(F.lit(1)) / block).cast("int").alias("blocks"))
+    members = stage(met.join(families, "key").join(contents, "line").join(firsts.select("line", "first"), "line")
+                    .withColumn("block", F.pmod(F.xxhash64("line"), F.col("blocks")).cast("int")), "families")
+    fields = ["key", "block", "line", "first", "content"]
+
+    def search(rows: DataFrame) -> DataFrame:
+        return by_group(rows, ["key", "block"], lambda _, table: _varied(table, edits), "line long").distinct()
 
-    named = lambda name: contents.select(F.col("line").alias(name), F.col("content").alias(f"_{name}"))
-    return (met.join(named("line"), "line").join(named("other"), "other")
-            .where(distance("_line", "_other") <= edits).select("line", "other"))
+    within = stage(search(members.select(*fields, F.lit(True).alias("asks"))), "varied-lines")
+    # The few that found none ask the other blocks of their family.
+    large = members.where("blocks > 1")
+    asking = (large.join(within, "line", "left_anti").withColumnRenamed("block", "own")
+              .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+              .where("block != own"))
+    across = search(large.select(*fields, F.lit(False).alias("asks"))
+                    .unionByName(asking.select(*fields, F.lit(True).alias("asks"))))
+    return within.union(across).distinct()
 
 
 def line_occurrences(documents: DataFrame, shortest: int, id_column: str, text_column: str) -> DataFrame:
@@ -244,12 +289,8 @@ def dedupe_lines(documents: DataFrame, edits: int = EDITS, shortest: int = SHORT
     """``documents`` with repeated and nearly repeated lines taken out of their texts."""
     found = stage(line_occurrences(documents, shortest, id_column, text_column), "lines")
     firsts = found.groupBy("line").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("documents"))
-    near = similar_lines(documents, edits, shortest, text_column)
-    place = lambda name: firsts.select(F.col("line").alias(name), F.col("first").alias(f"_{name}"))
-    later = F.struct("_line", "line") > F.struct("_other", "other")
-    gone = (near.join(place("line"), "line").join(place("other"), "other")
-            .select(F.when(later, F.col("line")).otherwise(F.col("other")).alias("line"))
-            .distinct().withColumn("gone", F.lit(True)))
+    gone = (varied_lines(documents, firsts, edits, shortest, text_column)
+            .withColumn("gone", F.lit(True)))
     decided = (firsts.join(gone, "line", "left")
                .where((F.col("documents") > 1) | F.col("gone")))
     drop = F.coalesce("gone", F.lit(False)) | (F.col("first") != F.col("doc_id"))

@@ -99,8 +99,9 @@ def test_lines_within_two_edits_are_found_and_removed(spark, empty):
     rows += [(90, f"{lines[1]}\nnew line that nothing repeats\n{lines[1]}", None, None),
              (91, None, None, None), (92, "", None, None), (None, lines[2], None, None)]
     frame = spark.createDataFrame(rows, SCHEMA).repartition(3)
-    pairs = line_dedup.similar_lines(frame)
-    assert pairs.count() == 15
+    firsts = (line_dedup.line_occurrences(frame, 20, "doc_id", "text")
+              .groupBy("line").agg(F.min("doc_id").alias("first")))
+    assert line_dedup.varied_lines(frame, firsts).count() == 15
     result = line_dedup.dedupe_lines(frame)
     assert result.columns == frame.columns
     kept = {r.doc_id: r.text for r in result.collect()}
@@ -111,6 +112,27 @@ def test_lines_within_two_edits_are_found_and_removed(spark, empty):
     assert line_dedup.dedupe_lines(empty).count() == 0
 
 
+def test_large_family_of_lines_is_compared_across_blocks(spark):
+    rng = random.Random(11)
+    base = "every line of this family says nearly the same thing"
+    lines = []
+    while len(lines) < 150:
+        line = list(base)
+        for _ in range(rng.randint(0, 3)):
+            line[rng.randrange(len(line))] = rng.choice("xyz")
+        if "".join(line) not in lines:
+            lines.append("".join(line))
+    frame = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").repartition(3)
+    expected = {i for i, line in enumerate(lines)
+                if any(line_dedup.edit_distance(line, other, 2) <= 2 for other in lines[:i])}
+    assert len(expected) < 149
+    firsts = (line_dedup.line_occurrences(frame, 20, "doc_id", "text")
+              .groupBy("line").agg(F.min("doc_id").alias("first")))
+    for block in (7, 2000):
+        found = line_dedup.varied_lines(frame, firsts, block=block).join(firsts, "line")
+        assert {row["first"] for row in found.collect()} == expected
+
+
 def test_packing_places_every_token_once(documents, empty, texts):
     pieces = packing.token_pieces(documents.where("doc_id > 0"), TOKENS, 64).cache()
     measured = pieces.select("doc_id", "piece", (F.octet_length("ids") / 4).cast("long").alias("length"))
