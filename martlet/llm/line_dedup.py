@@ -21,6 +21,7 @@ result, and all other columns are returned as they are.
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Iterator
 
 import numpy as np
@@ -37,6 +38,8 @@ EDITS = 2
 SHORTEST = 20
 # Index entries of one task; entries are about 24 bytes.
 BUCKET_ENTRIES = 1_500_000
+# Index entries that a task holds before it sends them on.
+SENT_ENTRIES = 500_000
 # Lines under one index key beyond which they are not compared by letter counts first.
 CROWD = 64
 # Lines of one family that are compared in one task.
@@ -192,10 +195,17 @@ def varied_lines(documents: DataFrame, firsts: DataFrame, edits: int = EDITS, sh
     size = texts.agg(F.sum(F.length("text") - F.length(F.replace("text", F.lit("\n"))) + 1)).first()[0] or 1
     buckets = int(size * len(probe_plan(edits)) // BUCKET_ENTRIES) + 1
 
+    def packed(parts: dict[str, list[np.ndarray]]) -> pa.RecordBatch:
+        whole = {name: np.concatenate(values) for name, values in parts.items()}
+        rows = [(bucket, pack(**{name: values[at] for name, values in whole.items()}))
+                for bucket, at in deal((whole["key"] % np.uint64(buckets)).astype(np.int64), buckets)]
+        return pa.record_batch([pa.array([bucket for bucket, _ in rows], pa.int32()),
+                                pa.array([data for _, data in rows], pa.binary())], names=["bucket", "entries"])
+
     def index(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            parts: dict[str, list[np.ndarray]] = {"key": [], "line": [], "profile": [], "files": []}
-            seen = np.zeros(0, np.uint64)
+            parts: dict[str, list[np.ndarray]] = defaultdict(list)
+            held, seen = 0, np.zeros(0, np.uint64)
             for _, offsets, data in text_slices(batch.column(0)):
                 start, end, _ = line_spans(offsets, data, shortest)
                 if not len(start):
@@ -212,13 +222,13 @@ def varied_lines(documents: DataFrame, firsts: DataFrame, edits: int = EDITS, sh
                     parts["line"].append(lines[valid])
                     parts["profile"].append(letters[valid])
                     parts["files"].append(np.full(valid.sum(), files))
-            if not parts["key"]:
-                continue
-            whole = {name: np.concatenate(values) for name, values in parts.items()}
-            rows = [(bucket, pack(**{name: values[at] for name, values in whole.items()}))
-                    for bucket, at in deal((whole["key"] % np.uint64(buckets)).astype(np.int64), buckets)]
-            yield pa.record_batch([pa.array([bucket for bucket, _ in rows], pa.int32()),
-                                   pa.array([data for _, data in rows], pa.binary())], names=["bucket", "entries"])
+                    held += len(content)
+                if held > SENT_ENTRIES:
+                    yield packed(parts)
+                    parts.clear()
+                    held = 0
+            if held:
+                yield packed(parts)
 
     entries = texts.mapInArrow(index, "bucket int, entries binary")
     met = stage(by_group(entries, ["bucket"], lambda _, table: _meetings(table, edits),
