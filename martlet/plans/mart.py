@@ -3,10 +3,10 @@ or read from a folder written by a load."""
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Mapping
 from functools import cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from martlet.plans import dimensions as dims
 from martlet.plans import views
@@ -31,9 +31,12 @@ class SalesMart:
     @classmethod
     def from_sources(cls, spark: SparkSession, location: str, *,
                      out_dir: str | None = None, fmt: str = "parquet",
-                     options: dict | None = None) -> "SalesMart":
+                     options: Mapping[str, str] | None = None,
+                     table_options: Mapping[str, Mapping[str, str]] | None = None) -> "SalesMart":
         """A mart derived lazily from the source tables at ``location``."""
-        build = MartBuild(SourceTables(spark, location, fmt=fmt, options=options), out_dir)
+        sources = SourceTables(spark, location, fmt=fmt, options=options,
+                               table_options=table_options)
+        build = MartBuild(sources, out_dir)
         return cls(spark, build.table, build)
 
     @classmethod
@@ -68,6 +71,10 @@ class SalesMart:
     def order_totals(self) -> DataFrame:
         return views.order_totals(self.fact_sales, self.dim_order_charges)
 
+    def orders_where(self, condition: Column) -> DataFrame:
+        """The order totals of lines that meet a condition on the order's header keys."""
+        return views.order_totals(self.fact_sales.where(condition), self.dim_order_charges)
+
     @cached_property
     def sales_with_cost(self) -> DataFrame:
         return views.sales_with_cost(self.fact_sales, self.dim_product)

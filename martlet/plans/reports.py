@@ -25,9 +25,10 @@ from martlet.functions.money import (
     total_sales,
 )
 from martlet.functions.text import amount_text
-from martlet.operators.joins import attach_single_row
+from martlet.operators.joins import attach_single_row, broadcast_if_small
 from martlet.plans.mart import SalesMart
 from martlet.sources.schemas import MONEY_SUM
+from martlet.sources.tables import stage
 
 ORDER_MEASURES = ["subtotal", "tax_amount", "freight", "total_sales", "order_count"]
 
@@ -67,9 +68,9 @@ def formatted_sales_report(mart: SalesMart) -> DataFrame:
 def sales_for_selected_territories(mart: SalesMart,
                                    territories: Sequence[int] = (1, 6, 10)) -> DataFrame:
     """Total sales and orders restricted to a set of selling territories.
-    The filter reaches the fact scan through the order view's grouping."""
+    The lines are filtered as they are scanned."""
     ids = [int(t) for t in territories]
-    sliced = mart.order_totals.where(F.col("territory_id").isin(*ids))
+    sliced = mart.orders_where(F.col("territory_id").isin(*ids))
     names = mart.dim_territory.select("territory_id", "territory_name")
     return (order_measures(sliced, ["territory_id"]).join(names, "territory_id", "left")
             .select("territory_id", "territory_name", "order_count", "total_sales"))
@@ -90,7 +91,9 @@ def calendar_rollup(mart: SalesMart) -> DataFrame:
     so no order row is multiplied by the number of levels.
     """
     levels = ["year", "quarter", "month", "date"]
-    ot = _with_date_parts(mart.order_totals).withColumnRenamed("order_date", "date")
+    # Written once, as the measures and both distinct counts read the orders.
+    ot = stage(_with_date_parts(mart.order_totals).withColumnRenamed("order_date", "date").select(
+        *levels, "order_id", "customer_id", "subtotal", "tax_amount", "freight"), "calendar-orders")
     daily = ot.groupBy(*levels).agg(*order_measure_aggs(),
                                     F.count_distinct("order_id").alias("distinct_orders"))
     rolled = daily.rollup(*levels).agg(
@@ -173,8 +176,9 @@ def top_customers(mart: SalesMart, n: int = 10, where=None) -> DataFrame:
         "rank", F.row_number().over(Window.orderBy(F.col("total_sales").desc(),
                                                    F.col("customer_id").asc())))
     names = mart.customer_members.select("customer_id", "full_name")
-    # The ranked side is at most n rows: broadcast it and stream the members.
-    return names.join(F.broadcast(ranked), "customer_id", "right").select(
+    # Both broadcast sides have at most n rows, so the customers are not shuffled.
+    named = names.join(F.broadcast(top.select("customer_id")), "customer_id", "left_semi")
+    return ranked.join(F.broadcast(named), "customer_id", "left").select(
         F.col("rank").cast("int"), "customer_id", "full_name", "total_sales")
 
 
@@ -423,8 +427,9 @@ def fact_with_roles(mart: SalesMart) -> DataFrame:
 
     All joins are many-to-one left joins on unique keys, so no line is lost
     or repeated. Fixed-size lookups (calendar, territory, product) are
-    broadcast by the planner; customer and location are shuffle joins with
-    adaptive skew splitting; employee names are joined per order key set.
+    broadcast by the planner. Customer, employee and location are found once
+    per order, so lines are shuffled on the order id only, never on a key
+    that many orders share.
     """
     cal = mart.dim_date.select(F.col("date").alias("order_date"),
                                F.col("year").alias("order_year"),
@@ -436,13 +441,17 @@ def fact_with_roles(mart: SalesMart) -> DataFrame:
     terr = mart.dim_territory.select("territory_id", "territory_name")
     loc = mart.dim_location.select("location_id", F.col("city").alias("ship_to_city"))
     prod = mart.dim_product.select("product_id", "product_name", "subcategory_id")
+    orders = (mart.fact_sales.groupBy("order_id")
+              .agg(*[F.max(key).alias(key) for key in ("employee_id", "customer_id", "location_id")])
+              .join(broadcast_if_small(emp), "employee_id", "left")
+              .join(cust, "customer_id", "left")
+              .join(loc, "location_id", "left")
+              .select("order_id", "employee_full_name", "customer_full_name", "ship_to_city"))
     out = (mart.fact_sales
            .join(cal, "order_date", "left")
            .join(terr, "territory_id", "left")
            .join(prod, "product_id", "left")
-           .join(emp, "employee_id", "left")
-           .join(cust, "customer_id", "left")
-           .join(loc, "location_id", "left"))
+           .join(orders, "order_id", "left"))
     return out.select("line_id", "order_id", "customer_full_name", "employee_full_name",
                       "order_year", "order_month", "territory_name", "ship_to_city",
                       "product_name", "subcategory_id", "quantity", "unit_price")

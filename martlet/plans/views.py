@@ -4,6 +4,7 @@ lines with product cost, and locations with their store."""
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martlet.functions.money import line_amount, money_sum
 
@@ -21,14 +22,14 @@ def order_line_totals(fact: DataFrame) -> DataFrame:
 def order_subtotals(fact: DataFrame) -> DataFrame:
     """Sum of line amounts per order with the order's header keys.
 
-    Lines are shuffled once, on the order id; grouping by the order id and
-    the header keys (all equal within an order) then needs no other
-    shuffle, the result stays partitioned by order id for the join to the
-    charges, and filters on any header key still reach the fact scan.
+    Tasks sum their own lines before the only shuffle, on the order id, and
+    the result stays partitioned by it for the join to the charges. Header
+    keys are equal within an order, so any aggregate of them will do. Filter
+    ``fact`` by them, not the result, to let the filter reach the scan.
     """
-    return (fact.repartition("order_id")
-                .groupBy(*ORDER_KEYS)
-                .agg(money_sum(line_amount("quantity", "unit_price")).alias("subtotal")))
+    return (fact.groupBy("order_id")
+                .agg(*[F.max(key).alias(key) for key in ORDER_KEYS[1:]],
+                     money_sum(line_amount("quantity", "unit_price")).alias("subtotal")))
 
 
 def order_totals(fact: DataFrame, charges: DataFrame) -> DataFrame:

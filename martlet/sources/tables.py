@@ -27,6 +27,7 @@ def read_source(
     fmt: str = "parquet",
     options: Mapping[str, str] | None = None,
     schema: T.StructType | None = None,
+    optional: Iterable[str] = (),
 ) -> DataFrame:
     """Reads one whole source table.
 
@@ -34,7 +35,8 @@ def read_source(
     schema of that table. ``fmt="jdbc"`` reads ``table`` (a table name or a
     parenthesised query) from the database at JDBC URL ``location``; pass
     ``partitionColumn``, ``lowerBound``, ``upperBound`` and ``numPartitions``
-    in ``options`` so the read is split over executors.
+    in ``options`` so the read is split over executors. Columns of the schema
+    that the database lacks raise, but for those named in ``optional``.
     """
     schema = schema if schema is not None else SOURCE_SCHEMAS.get(table)
     if fmt == "jdbc":
@@ -42,7 +44,7 @@ def read_source(
         for key, value in (options or {}).items():
             reader = reader.option(key, value)
         df = reader.load()
-        return conform_schema(df, schema) if schema is not None else df
+        return conform_schema(df, schema, optional=optional) if schema is not None else df
     reader = spark.read.format(fmt)
     for key, value in (options or {}).items():
         reader = reader.option(key, value)
@@ -52,22 +54,41 @@ def read_source(
     return reader.load(path)
 
 
+# Tables that grow with the business; a database must hand them out in parts.
+GROWING_TABLES = frozenset({"person", "address", "entity_address", "sales_customer",
+                            "order_header", "order_detail"})
+
+
 class SourceTables:
-    """The order-entry tables of one source location, read lazily on first use."""
+    """The order-entry tables of one source location, read lazily on first use.
+
+    ``options`` hold for every table, ``table_options`` for the table they are
+    named for. Over JDBC the growing tables need ``partitionColumn`` and its
+    bounds there, since no single column splits them all.
+    """
 
     def __init__(self, spark: SparkSession, location: str, *, fmt: str = "parquet",
                  options: Mapping[str, str] | None = None,
+                 table_options: Mapping[str, Mapping[str, str]] | None = None,
                  overrides: Mapping[str, DataFrame] | None = None):
         self.spark = spark
         self.location = location
         self.fmt = fmt
         self.options = dict(options or {})
+        self.table_options = dict(table_options or {})
         self._frames: dict[str, DataFrame] = dict(overrides or {})
 
+    def options_for(self, table: str) -> dict[str, str]:
+        """Reader options of one table: the common ones, then its own."""
+        options = {**self.options, **self.table_options.get(table, {})}
+        if self.fmt == "jdbc" and table in GROWING_TABLES and "partitionColumn" not in options:
+            raise ValueError(f"table_options[{table!r}] must name a partitionColumn and its bounds")
+        return options
+
     def __getitem__(self, table: str) -> DataFrame:
         if table not in self._frames:
             self._frames[table] = read_source(
-                self.spark, self.location, table, fmt=self.fmt, options=self.options
+                self.spark, self.location, table, fmt=self.fmt, options=self.options_for(table)
             )
         return self._frames[table]
 
@@ -76,23 +97,25 @@ class SourceTables:
         merged = dict(self._frames)
         merged.update(frames)
         return SourceTables(self.spark, self.location, fmt=self.fmt, options=self.options,
-                            overrides=merged)
+                            table_options=self.table_options, overrides=merged)
 
 
-def conform_schema(df: DataFrame, schema: T.StructType, *, lenient: bool = False) -> DataFrame:
+def conform_schema(df: DataFrame, schema: T.StructType, *, optional: Iterable[str] = ()) -> DataFrame:
     """Gives ``df`` exactly the columns of ``schema``, matched by name, in order.
 
-    Columns missing from ``df`` become typed nulls. With ``lenient`` a value
-    that cannot be cast becomes null (so a later required-column check can
-    reject its row); otherwise a bad value raises, as ANSI casts do.
+    A missing column raises, unless it is named in ``optional``; then it
+    becomes a typed null. A value that cannot be cast raises, as ANSI casts do.
     """
     present = set(df.columns)
+    missing = set(schema.fieldNames()) - present - set(optional)
+    if missing:
+        raise ValueError(f"missing columns: {', '.join(sorted(missing))}")
     cols: list[Column] = []
     for field in schema.fields:
         if field.name in present:
             col = F.col(field.name)
             if df.schema[field.name].dataType != field.dataType:
-                col = col.try_cast(field.dataType) if lenient else col.cast(field.dataType)
+                col = col.cast(field.dataType)
         else:
             col = F.lit(None).cast(field.dataType)
         cols.append(col.alias(field.name))

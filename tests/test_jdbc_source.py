@@ -6,7 +6,19 @@ from __future__ import annotations
 import uuid
 from decimal import Decimal
 
-from martlet.sources.tables import read_source
+import pytest
+
+from martlet.sources.schemas import SOURCE_SCHEMAS
+from martlet.sources.tables import SourceTables, read_source
+
+
+def test_growing_tables_need_their_own_split():
+    own = {"order_detail": {"partitionColumn": "line_id", "lowerBound": "1", "upperBound": "9"}}
+    tables = SourceTables(None, "jdbc:none", fmt="jdbc", options={"fetchsize": "100"}, table_options=own)
+    assert tables.options_for("country_region") == {"fetchsize": "100"}
+    assert tables.options_for("order_detail") == {"fetchsize": "100", **own["order_detail"]}
+    with pytest.raises(ValueError, match="order_header"):
+        tables.options_for("order_header")
 
 
 def test_partitioned_jdbc_read_conforms_schema(spark):
@@ -18,10 +30,14 @@ def test_partitioned_jdbc_read_conforms_schema(spark):
               "standard_cost decimal(19,4), subcategory_id long")
     df.write.format("jdbc").option("url", url).option("dbtable", "product") \
         .option("driver", "org.apache.derby.jdbc.EmbeddedDriver").save()
-    got = read_source(spark, url, "product", fmt="jdbc", options={
+    options = {
         "driver": "org.apache.derby.jdbc.EmbeddedDriver",
         "partitionColumn": "product_id", "lowerBound": "1", "upperBound": "40",
-        "numPartitions": "4"})
+        "numPartitions": "4"}
+    absent = set(SOURCE_SCHEMAS["product"].fieldNames()) - set(df.columns)
+    with pytest.raises(ValueError, match="product_number"):
+        read_source(spark, url, "product", fmt="jdbc", options=options)
+    got = read_source(spark, url, "product", fmt="jdbc", options=options, optional=absent)
     assert got.rdd.getNumPartitions() == 4
     assert got.schema["list_price"].dataType.simpleString() == "decimal(19,4)"
     assert "product_number" in got.columns
