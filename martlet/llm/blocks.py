@@ -11,7 +11,6 @@ from __future__ import annotations
 from collections.abc import Callable, Iterator
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -120,25 +119,42 @@ def pair_blocks(df: DataFrame, size: str, limit: int) -> DataFrame:
 
 # Bits of a key filter: one megabyte, however many keys it holds.
 FILTER_BITS = 1 << 23
+# Bits of one row of it, as Spark's bitmap functions lay them out.
+PART_BITS = 1 << 15
 
 
-def key_filter(keys: DataFrame, key: str) -> Callable[[Column], Column]:
-    """A test whether an id may be among ``keys``, for skipping rows before a join.
+def _bitmap(keys: DataFrame, slot: Column) -> DataFrame:
+    return (keys.select(F.pmod(slot, F.lit(FILTER_BITS)).alias("_slot"))
+            .groupBy(F.expr(f"_slot div {PART_BITS}").alias("_part"))
+            .agg(F.bitmap_construct_agg(F.col("_slot") % PART_BITS).alias("_bits")))
 
-    It never misses a key. It has a fixed size, so with very many keys it lets
-    more other rows through, which the join then removes.
+
+def flag_keys(df: DataFrame, column: str, keys: DataFrame, key: str, flag: str) -> DataFrame:
+    """Adds ``flag``, which tells whether an id may be among ``keys``, for skipping rows before a join.
+
+    It never misses a key, and is false for null. The filter has a fixed size,
+    so with very many keys it lets more other rows through, which the join
+    then removes. Both columns are long integers.
     """
-    slot = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
-    held = np.zeros(FILTER_BITS // 8 + 4096, np.uint8)
-    parts = (keys.select(slot.alias("slot")).groupBy(F.expr("slot div 32768").alias("part"))
-             .agg(F.bitmap_construct_agg(F.col("slot") % 32768).alias("bits")).collect())
-    for row in parts:
-        bits = np.frombuffer(row["bits"], np.uint8)
-        held[row["part"] * 4096:row["part"] * 4096 + len(bits)] = bits
-
-    @F.pandas_udf("boolean")
-    def may_hold(slots):
-        at = slots.to_numpy()
-        return pd.Series((held[at >> 3] >> (at & 7).astype(np.uint8)) & 1 == 1)
-
-    return lambda column: may_hold(F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)))
+    byte = F.conv(F.hex(F.expr(f"substring(_bits, int(_slot % {PART_BITS} div 8) + 1, 1)")), 16, 10)
+    return (df.withColumn("_slot", F.pmod(F.xxhash64(column), F.lit(FILTER_BITS)))
+            .withColumn("_part", F.expr(f"_slot div {PART_BITS}"))
+            .join(F.broadcast(_bitmap(keys.where(F.col(key).isNotNull()), F.xxhash64(key))), "_part", "left")
+            .withColumn(flag, F.col(column).isNotNull()
+                        & F.coalesce(F.getbit(byte.cast("long"), (F.col("_slot") % 8).cast("int")) == 1, F.lit(False)))
+            .drop("_slot", "_part", "_bits"))
+
+
+def hash_filter(hashes: DataFrame, column: str) -> Callable[[np.ndarray], np.ndarray]:
+    """Like :func:`flag_keys`, for 64-bit hashes that a task holds as a numpy array."""
+    held = np.zeros(FILTER_BITS // 8, np.uint8)
+    for row in _bitmap(hashes, F.col(column)).collect():
+        bits = np.frombuffer(row["_bits"], np.uint8)
+        start = row["_part"] * PART_BITS // 8
+        held[start:start + len(bits)] = bits
+
+    def may_hold(values: np.ndarray) -> np.ndarray:
+        at = values.view(np.uint64) % np.uint64(FILTER_BITS)
+        return (held[at >> np.uint64(3)] >> (at & np.uint64(7)).astype(np.uint8)) & 1 == 1
+
+    return may_hold

@@ -30,7 +30,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlet.llm.blocks import by_group, deal, key_filter, pack, unpack
+from martlet.llm.blocks import by_group, deal, flag_keys, hash_filter, pack, unpack
 from martlet.llm.words import SpanHasher, mix, text_slices
 from martlet.sources.tables import stage
 
@@ -235,20 +235,22 @@ def varied_lines(documents: DataFrame, firsts: DataFrame, edits: int = EDITS, sh
                          "key long, line long"), "line-meetings")
 
     ends = met.select("line").distinct()
-    wanted = key_filter(ends, "line")
+    wanted = hash_filter(ends, "line")
 
     def lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for _, offsets, data in text_slices(batch.column(0)):
                 start, end, _ = line_spans(offsets, data, shortest)
                 hashes, first = np.unique(SpanHasher(data)(start, end), return_index=True)
+                held = wanted(hashes)
+                hashes, first = hashes[held], first[held]
                 raw = data.tobytes()
                 yield pa.record_batch([
                     pa.array(hashes.view(np.int64)),
                     pa.array([raw[a:b].decode("utf-8", "replace") for a, b in zip(start[first], end[first])],
                              pa.string())], names=["line", "content"])
 
-    contents = (texts.mapInArrow(lines, "line long, content string").where(wanted(F.col("line")))
+    contents = (texts.mapInArrow(lines, "line long, content string")
                 .join(ends, "line", "left_semi").groupBy("line").agg(F.min("content").alias("content")))
 
     # Lines that meet under one key form a family. It is dealt into blocks, and
@@ -315,15 +317,13 @@ def dedupe_lines(documents: DataFrame, edits: int = EDITS, shortest: int = SHORT
         return pd.Series([text if gone is None or text is None else _without(text, gone, shortest)
                           for text, gone in zip(texts, dropped)], dtype=object)
 
-    key = F.col(id_column).cast("long")
-    touched = F.coalesce(key_filter(drops, "_id")(F.coalesce(key, F.lit(0))) & key.isNotNull(), F.lit(False))
     # Whole rows travel as one column, so no name of theirs can clash.
-    changed = (documents.where(touched).select(F.struct("*").alias("_row"), key.alias("_id"))
-               .join(drops, "_id", "left")
+    rows = flag_keys(documents.select(F.struct("*").alias("_row"), F.col(id_column).cast("long").alias("_id")),
+                     "_id", drops, "_id", "_touched")
+    changed = (rows.where("_touched").join(drops, "_id", "left")
                .select(F.col("_row").withField(
-                   text_column, rewrite(F.col("_row")[text_column], F.col("_drop"))).alias("_row"))
-               .select("_row.*"))
-    return documents.where(~touched).unionByName(changed)
+                   text_column, rewrite(F.col("_row")[text_column], F.col("_drop"))).alias("_row")))
+    return rows.where("not _touched").select("_row.*").unionByName(changed.select("_row.*"))
 
 
 def _without(text: str, gone: np.ndarray, shortest: int) -> str:

@@ -33,7 +33,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from martlet.llm.blocks import arrow_schema, by_group, key_filter, pair_blocks
+from martlet.llm.blocks import arrow_schema, by_group, flag_keys, pair_blocks
 from martlet.llm.words import shingles, text_slices, word_hashes
 from martlet.operators.graph import connected_components
 from martlet.sources.tables import stage
@@ -180,7 +180,7 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75, shingle_words
               .groupBy("id", "set_key")
               .agg(F.collect_list(F.struct("value", "low", "high", "block")).alias("lists")))
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
-    texts = texts.where(key_filter(matched, "id")(F.col("id"))).join(wanted, "id")
+    texts = flag_keys(texts, "id", matched, "id", "matched").where("matched").drop("matched").join(wanted, "id")
     schema = "value long, low int, high int, block int, id long, shingles binary"
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
