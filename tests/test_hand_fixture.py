@@ -157,3 +157,60 @@ def test_processed_cells_answer_like_the_rows(spark, mart, tmp_path):
         plain = normalise(analysis.summarize(mart, measures, by).collect())
         fast = normalise(analysis.summarize(mart, measures, by, cells=cells).collect())
         assert fast == plain, (measures, by)
+
+
+def _rows(df, *columns):
+    return {tuple(row) for row in df.select(*columns).collect()}
+
+
+def test_running_totals_and_growth_over_month_gaps(mart):
+    assert _rows(reports.year_to_date_sales(mart), "year", "month", "month_sales", "ytd_sales") == {
+        (2011, 1, 231, 231), (2011, 4, 50, 281), (2012, 1, 108, 108)}
+    # No month follows directly on another one with sales.
+    assert _rows(reports.monthly_sales_growth(mart), "year", "month", "previous_sales", "growth") == {
+        (2011, 1, None, None), (2011, 4, None, None), (2012, 1, None, None)}
+
+
+def test_customers_and_staff(mart):
+    assert _rows(reports.top_customers(mart), "rank", "customer_id", "total_sales") == {(1, 1, 339), (2, 2, 50)}
+    assert _rows(reports.top_customers(mart, n=1), "rank", "customer_id", "total_sales") == {(1, 1, 339)}
+    first, second, third = dt.date(2011, 1, 15), dt.date(2011, 4, 2), dt.date(2012, 1, 10)
+    assert _rows(reports.customer_order_history(mart), "customer_id", "first_order_date",
+                 "last_order_date", "order_count", "total_sales") == {
+        (1, first, third, 2, 339), (2, second, second, 1, 50)}
+    assert _rows(reports.employee_sales(mart), "employee_id", "order_count", "total_sales") == {
+        (7, 1, 231), (8, 1, 50)}
+
+
+def test_places_and_subcategories(mart):
+    assert _rows(reports.sales_by_ship_to_city(mart), "city", "order_count", "total_sales") == {
+        ("Leeds", 3, 389)}
+    assert _rows(reports.sales_by_ship_to_country(mart), "country_code", "country_name",
+                 "order_count", "total_sales") == {("GB", "United Kingdom", 3, 389)}
+    assert _rows(reports.line_revenue_by_subcategory_with_unknown(mart), "subcategory_id",
+                 "line_revenue", "line_count") == {(5, 280, 2), (0, 75, 2)}
+
+
+def test_null_gender_stands_beside_its_total(mart):
+    rows = _rows(reports.cross_totals_group_year_gender(mart).where("territory_group = 'Europe'"),
+                 "year", "gender", "grouping_id", "total_sales", "order_count")
+    assert {row for row in rows if row[0]} == {
+        (2011, "M", 0, 231, 1), (2011, "F", 0, 50, 1), (2012, None, 0, 108, 1),
+        (2011, None, 1, 281, 2), (2012, None, 1, 108, 1)}
+
+
+def test_order_and_line_grains_by_month(mart):
+    assert _rows(reports.order_and_line_measures_by_month(mart), "year", "month", "total_sales",
+                 "order_count", "quantity", "line_count", "list_amount", "cost_amount",
+                 "distinct_orders") == {
+        (2011, 1, 231, 1, 5, 2, 230, 132, 1), (2011, 4, 50, 1, 5, 1, 50, 20, 1),
+        (2012, 1, 108, 1, 1, 1, 100, 60, 1)}
+
+
+def test_a_change_is_late_after_thirty_days_not_at_them(spark):
+    headers = spark.createDataFrame([(1, dt.datetime(2011, 1, 1))], "order_id long, order_date timestamp")
+    lines = spark.createDataFrame(
+        [(1, 1, dt.datetime(2011, 1, 31)), (2, 1, dt.datetime(2011, 1, 2)),
+         (2, 1, dt.datetime(2011, 1, 31, 0, 0, 1))],
+        "line_id long, order_id long, modified_date timestamp")
+    assert _rows(reports.late_line_changes(headers, lines), "line_id", "days_late", "versions") == {(2, 30, 2)}
