@@ -6,7 +6,8 @@ lines has a segment that the other holds unchanged, shifted by no more than
 the edits. Each distinct line therefore files its segments in an index by line
 length, position and content, and probes the index with the substrings that
 could match there. Lines that meet there form a family, in which each line
-looks for an earlier one by a banded, bit-parallel edit distance.
+looks for an earlier one by a banded, bit-parallel edit distance. Lengths and
+positions count characters, as edits do, however many bytes they take.
 
 Of lines that are equal, the document with the smallest id keeps its first
 one. Of lines that nearly agree, the one that occurs in the smallest id goes
@@ -59,6 +60,11 @@ def line_spans(offsets: np.ndarray, data: np.ndarray, shortest: int) -> tuple[np
     return start, end, np.searchsorted(offsets, start, "right") - 1
 
 
+def character_bounds(data: np.ndarray) -> np.ndarray:
+    """Where each character of UTF-8 bytes starts, and the end of the last."""
+    return np.append(np.flatnonzero((data & 0xC0) != 0x80), len(data))
+
+
 def probe_plan(edits: int) -> list[tuple[int, int, int]]:
     """(segment, how much shorter the indexed line is, shift of the substring).
 
@@ -123,6 +129,8 @@ def edit_distance(a: str, b: str, limit: int) -> int:
 def profiles(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Eight letter counts of each line, a byte each; an edit changes two by at most one."""
     kinds = (data.astype(np.uint32) * 2654435761 >> 13) & 7
+    # A character of several bytes counts once, by its last byte.
+    kinds[:-1][(data[1:] & 0xC0) == 0x80] = 8
     counts = np.empty((len(start), 8), np.uint8)
     for kind in range(8):
         sums = np.concatenate([[0], np.cumsum(kinds == kind, dtype=np.int64)])
@@ -216,8 +224,10 @@ def varied_lines(documents: DataFrame, firsts: DataFrame, edits: int = EDITS, sh
                 seen = np.union1d(seen, lines)
                 lines, start, end = lines[new], start[first[new]], end[first[new]]
                 letters = profiles(data, start, end)
+                bounds = character_bounds(data)
+                start, end = np.searchsorted(bounds, start), np.searchsorted(bounds, end)
                 for segment, files, a, b, length, valid in segment_entries(end - start, edits):
-                    content = span(start[valid] + a[valid], start[valid] + b[valid])
+                    content = span(bounds[start[valid] + a[valid]], bounds[start[valid] + b[valid]])
                     parts["key"].append(mix(content + mix((length[valid] * (edits + 1) + segment).astype(np.uint64))))
                     parts["line"].append(lines[valid])
                     parts["profile"].append(letters[valid])

@@ -133,6 +133,30 @@ def test_large_family_of_lines_is_compared_across_blocks(spark):
         assert {row["first"] for row in found.collect()} == expected
 
 
+def test_near_lines_count_characters_not_bytes(spark):
+    rng = random.Random(13)
+    lines = ["un \u00e9l\u00e8ve attentif lit cette phrase", "un eleve attentif lit cette phrase",
+             "both lines agree up to one long dash \u2014", "both lines agree up to one long dash "]
+    for _ in range(40):
+        base = [rng.choice("ab\u00e9\u00e8\u00fc\u6f22\u5b57\u2014\U0001f600 ") for _ in range(rng.randint(20, 40))]
+        lines.append("".join(base))
+        for _ in range(3):
+            line = list(base)
+            for _ in range(rng.randint(1, 3)):
+                at = rng.randrange(len(line))
+                line[at:at + rng.randint(0, 1)] = rng.choice(["", "e", "\u00e9", "\u6f22"])
+            lines.append("".join(line))
+    lines = list(dict.fromkeys(lines))
+    frame = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").repartition(3)
+    expected = {i for i, line in enumerate(lines)
+                if any(line_dedup.edit_distance(line, other, 2) <= 2 for other in lines[:i])}
+    assert {1, 3} < expected
+    firsts = (line_dedup.line_occurrences(frame, 20, "doc_id", "text")
+              .groupBy("line").agg(F.min("doc_id").alias("first")))
+    found = line_dedup.varied_lines(frame, firsts).join(firsts, "line")
+    assert {row["first"] for row in found.collect()} == expected
+
+
 def test_packing_places_every_token_once(documents, empty, texts):
     pieces = packing.token_pieces(documents.where("doc_id > 0"), TOKENS, 64).cache()
     measured = pieces.select("doc_id", "piece", (F.octet_length("ids") / 4).cast("long").alias("length"))
