@@ -13,7 +13,9 @@ Of lines that are equal, the document with the smallest id keeps its first
 one. Of lines that nearly agree, the one that occurs in the smallest id goes
 first (then the one with the smaller hash), and a line that nearly agrees with
 an earlier one is removed wherever it stands. Lines of fewer than ``shortest``
-bytes are never removed. Every document stays, even if all its lines go.
+bytes go only if they are equal, as two edits may make another word of them.
+Empty lines, which set paragraphs apart, stay. So does every document, even if
+all its lines go.
 
 Null texts stay null. Rows that repeat an id count as one document and lose
 the same lines; rows without an id lose none. An empty table gives an empty
@@ -48,14 +50,17 @@ FAMILY_BLOCK = 2000
 
 
 def line_spans(offsets: np.ndarray, data: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(start, end, row) of all lines of at least ``shortest`` bytes in a slice of texts."""
+    """(start, end, row) of all lines of at least ``shortest`` bytes in a slice of texts.
+
+    Empty lines are left out, those that end in a carriage return included.
+    """
     breaks = np.flatnonzero(data == 10)
     start = np.unique(np.concatenate([offsets[:-1], breaks + 1]))
     start = start[start < len(data)]
     start = start[data[start] != 10]
     stops = np.union1d(breaks, offsets[1:])
     end = stops[np.searchsorted(stops, start, "right")] if len(start) else start
-    long = end - start >= shortest
+    long = (end - start >= shortest) & ((end - start > 1) | (data[start] != 13))
     start, end = start[long], end[long]
     return start, end, np.searchsorted(offsets, start, "right") - 1
 
@@ -309,7 +314,7 @@ def line_occurrences(documents: DataFrame, shortest: int, id_column: str, text_c
 def dedupe_lines(documents: DataFrame, edits: int = EDITS, shortest: int = SHORTEST,
                  id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
     """``documents`` with repeated and nearly repeated lines taken out of their texts."""
-    found = stage(line_occurrences(documents, shortest, id_column, text_column), "lines")
+    found = stage(line_occurrences(documents, 1, id_column, text_column), "lines")
     firsts = found.groupBy("line").agg(F.min("doc_id").alias("first"), F.count(F.lit(1)).alias("documents"))
     gone = (varied_lines(documents, firsts, edits, shortest, text_column)
             .withColumn("gone", F.lit(True)))
@@ -324,7 +329,7 @@ def dedupe_lines(documents: DataFrame, edits: int = EDITS, shortest: int = SHORT
 
     @F.pandas_udf("string")
     def rewrite(texts, dropped):
-        return pd.Series([text if gone is None or text is None else _without(text, gone, shortest)
+        return pd.Series([text if gone is None or text is None else _without(text, gone)
                           for text, gone in zip(texts, dropped)], dtype=object)
 
     # Whole rows travel as one column, so no name of theirs can clash.
@@ -336,10 +341,10 @@ def dedupe_lines(documents: DataFrame, edits: int = EDITS, shortest: int = SHORT
     return rows.where("not _touched").select("_row.*").unionByName(changed.select("_row.*"))
 
 
-def _without(text: str, gone: np.ndarray, shortest: int) -> str:
+def _without(text: str, gone: np.ndarray) -> str:
     """The text without the lines in ``gone`` and without its own repetitions."""
     data = np.frombuffer(text.encode("utf-8", "replace"), np.uint8)
-    start, end, _ = line_spans(np.array([0, len(data)]), data, shortest)
+    start, end, _ = line_spans(np.array([0, len(data)]), data, 1)
     lines = SpanHasher(data)(start, end)
     keep = np.zeros(len(lines), bool)
     keep[np.unique(lines, return_index=True)[1]] = True

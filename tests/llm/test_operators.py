@@ -106,8 +106,9 @@ def test_lines_within_two_edits_are_found_and_removed(spark, empty):
     assert result.columns == frame.columns
     kept = {r.doc_id: r.text for r in result.collect()}
     assert len(kept) == len(rows)
-    assert all(kept[i] == f"{line}\nshort" for i, line in enumerate(lines))
-    assert all(kept[i] == "short" for i in range(40, 56))
+    assert kept[0] == f"{lines[0]}\nshort"
+    assert all(kept[i] == line for i, line in enumerate(lines) if i)
+    assert all(kept[i] == "" for i in range(40, 56))
     assert kept[90] == "new line that nothing repeats" and kept[91] is None and kept[None] == lines[2]
     assert line_dedup.dedupe_lines(empty).count() == 0
 
@@ -133,6 +134,13 @@ def test_large_family_of_lines_is_compared_across_blocks(spark):
         assert {row["first"] for row in found.collect()} == expected
 
 
+def test_short_lines_go_only_if_equal(spark):
+    rows = [(1, "Of.\n\nOf.\nOn.\n\nx"), (2, "x\r\n\r\nOf.\n\r\nIf."), (3, "Of."), (None, "Of.\nOf.")]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(2)
+    kept = {r.doc_id: r.text for r in line_dedup.dedupe_lines(frame).collect()}
+    assert kept == {1: "Of.\n\nOn.\n\nx", 2: "x\r\n\r\n\r\nIf.", 3: "", None: "Of.\nOf."}
+
+
 def test_near_lines_count_characters_not_bytes(spark):
     rng = random.Random(13)
     lines = ["un \u00e9l\u00e8ve attentif lit cette phrase", "un eleve attentif lit cette phrase",
