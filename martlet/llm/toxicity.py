@@ -123,7 +123,8 @@ def train_toxicity(documents: DataFrame, labels: DataFrame, max_examples: int =
         yield pa.record_batch({"weights": pa.array([model.weights.astype("<f4").tobytes()], pa.binary()),
                                "bias": pa.array([model.bias])})
 
-    row = examples.coalesce(1).mapInArrow(run, "weights binary, bias double").first()
+    # All tasks read the documents; only the examples move to the one that fits.
+    row = examples.repartition(1).mapInArrow(run, "weights binary, bias double").first()
     return ToxicityModel(np.frombuffer(row["weights"], "<f4"), row["bias"]) if row else fit([], [])
 
 

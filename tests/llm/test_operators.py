@@ -290,3 +290,18 @@ def test_toxicity_finds_unseen_misspellings(spark, empty):
     got = {r.doc_id: r.score for r in toxicity.score_toxicity(asked, model).collect()}
     assert got[0] > 0.5 > got[1] == got[4] and got[2] == got[3] == pytest.approx(0.5, abs=0.01)
     assert toxicity.score_toxicity(empty, toxicity.train_toxicity(empty, frame.limit(0))).count() == 0
+
+
+def test_toxicity_reads_documents_in_many_tasks(spark, tmp_path):
+    folder = str(tmp_path)
+
+    def note_task(batches):
+        from pyspark import TaskContext
+
+        open(os.path.join(folder, str(TaskContext.get().taskAttemptId())), "w").close()
+        yield from batches
+
+    frame = spark.range(40).selectExpr("id AS doc_id", "concat('word', id) AS text", "int(id % 2) AS toxic")
+    read = frame.select("doc_id", "text").repartition(4).mapInArrow(note_task, "doc_id long, text string")
+    toxicity.train_toxicity(read, frame.select("doc_id", "toxic"))
+    assert len(os.listdir(folder)) >= 4
