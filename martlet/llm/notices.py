@@ -26,6 +26,9 @@ class Notice:
     label: str
     phrase: str
     errors: int = 0
+    # A word after the phrase that must stand exactly, such as a version. The
+    # phrase then takes no digits as misspellings.
+    exactly: str = ""
 
 
 # Phrases that must stand exactly.
@@ -41,6 +44,7 @@ FUZZY_NOTICES = (
     Notice("mit", "under the mit license", 1),
     Notice("bsd", "under the bsd license", 1),
     Notice("apache", "under the apache license", 2),
+    Notice("apache-2", "apache license version", 2, "2"),
     Notice("gpl", "gnu general public license", 2),
     Notice("mpl", "mozilla public license", 2),
     Notice("cc-by", "creative commons attribution", 2),
@@ -67,14 +71,18 @@ def _places(text: bytes, part: bytes) -> Iterator[int]:
         at = text.find(part, at + 1)
 
 
+def _pattern(notice: Notice) -> regex.Pattern:
+    letters, ending = (":[^0-9]", f" {regex.escape(notice.exactly)}") if notice.exactly else ("", "")
+    return regex.compile(
+        rf"(?b)(?<=\s)(?:{regex.escape(notice.phrase)}){{e<={notice.errors}{letters}}}{ending}(?=\s)")
+
+
 class NoticeFinder:
     """Finds notices in one text after another."""
 
     def __init__(self, notices: Sequence[Notice]):
         self._exact = [(n, f" {n.phrase} ".encode()) for n in notices if not n.errors]
-        self._fuzzy = [(n, parts_of(n.phrase, n.errors + 1),
-                        regex.compile(rf"(?b)(?<=\s)(?:{regex.escape(n.phrase)}){{e<={n.errors}}}(?=\s)"))
-                       for n in notices if n.errors]
+        self._fuzzy = [(n, parts_of(n.phrase, n.errors + 1), _pattern(n)) for n in notices if n.errors]
 
     def find(self, words: list[bytes]) -> list[tuple[str, int, int, int, str]]:
         """(label, first word, words, edits, matched text) of every place, in order."""

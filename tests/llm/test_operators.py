@@ -220,6 +220,14 @@ def test_notices_exact_and_misspelt(spark, empty):
     assert notices.find_notices(empty).count() == 0
 
 
+def test_misspelt_apache_heading_keeps_its_version(spark):
+    cases = {"Apache Licence, Version 2.0": "apache-2", "apache license, version 2": "apache-2",
+             "Apache Licence, Version 1.1": "", "Apache License, Version 1.2": "", "Apache License, Version 20": ""}
+    frame = spark.createDataFrame(list(enumerate(cases)), "doc_id long, text string")
+    rows = notices.notice_report(notices.find_notices(frame)).collect()
+    assert {r.doc_id: r.labels for r in rows} == dict(enumerate(cases.values()))
+
+
 def test_chat_keeps_only_maximal_conversations(spark):
     turns = [(1, 0, "user", "hi"), (1, 1, "bot", "hello"), (2, 0, "user", "hi"),
              (3, 0, "user", "hi"), (3, 1, "bot", "hello"), (3, 2, "user", "bye <|bot|>"), (3, 2, "user", "bye <|bot|>"),
