@@ -71,6 +71,17 @@ def _places(text: bytes, part: bytes) -> Iterator[int]:
         at = text.find(part, at + 1)
 
 
+def _matches(pattern: regex.Pattern, text: str, start: int, end: int) -> Iterator[regex.Match]:
+    """The best match between two positions, and those before and after it."""
+    waiting = [(start, end)]
+    while waiting:
+        start, end = waiting.pop()
+        match = pattern.search(text, start, end)
+        if match:
+            yield match
+            waiting += [(start, match.start()), (match.end(), end)]
+
+
 def _pattern(notice: Notice) -> regex.Pattern:
     letters, ending = (":[^0-9]", f" {regex.escape(notice.exactly)}") if notice.exactly else ("", "")
     return regex.compile(
@@ -101,7 +112,7 @@ class NoticeFinder:
                     start = max(start, 0)
                     end = text.find(b" ", at + len(part) + reach)
                     window = text[start:end + 1 if end >= 0 else len(text)].decode("utf-8", "replace")
-                    for match in pattern.finditer(window):
+                    for match in _matches(pattern, window, 0, len(window)):
                         first = text.count(b" ", 0, start) + window.count(" ", 0, match.start()) - 1
                         if first not in seen:
                             seen.add(first)

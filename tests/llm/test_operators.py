@@ -220,6 +220,12 @@ def test_notices_exact_and_misspelt(spark, empty):
     assert notices.find_notices(empty).count() == 0
 
 
+def test_misspelt_notice_before_a_better_one_is_found():
+    finder = notices.NoticeFinder([notices.Notice("mit", "under the mit license", 1)])
+    text = b"undr the mit license or under the mit license or under the mit licence"
+    assert [place[1:4] for place in finder.find(notices.words_of(text))] == [(0, 4, 1), (5, 4, 0), (10, 4, 1)]
+
+
 def test_misspelt_apache_heading_keeps_its_version(spark):
     cases = {"Apache Licence, Version 2.0": "apache-2", "apache license, version 2": "apache-2",
              "Apache Licence, Version 1.1": "", "Apache License, Version 1.2": "", "Apache License, Version 20": ""}
