@@ -28,9 +28,19 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keeps one document of each group of near duplicates."""
-    groups = near_duplicates.near_duplicate_groups(docs)
-    return docs.join(groups.where("not kept").select("doc_id").distinct(), "doc_id", "left_anti").select(*docs.columns)
+    """Keeps one row of each group of near duplicates, that with the smallest id.
+
+    Rows are numbered first, as ids may repeat or be missing. Of rows with one
+    id the content decides, and of equal rows any stays.
+    """
+    rows = stage(docs.withColumn("_content", F.xxhash64(*docs.columns))
+                 .withColumn("_row", F.monotonically_increasing_id()), "numbered")
+    groups = near_duplicates.near_duplicate_groups(rows, id_column="_row").select(
+        F.col("doc_id").alias("_row"), "component_id")
+    order = F.struct(F.col("doc_id").isNull().alias("no_id"), "doc_id", "_content", "_row")
+    kept = (rows.select("_row", "doc_id", "_content").join(groups, "_row")
+            .groupBy("component_id").agg(F.min(order)["_row"].alias("_row")))
+    return rows.join(kept, "_row", "left_semi").select(*docs.columns)
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@
    exact similarities decide the links. A list reports as many links as
    connect its classes, not every pair.
 4. Linked classes form components, named after their smallest document id.
+   Links join classes, not ids, so different texts under one id stay apart.
 
 Two sets at the threshold share none of their ``SKETCH`` smallest hashes with
 a probability of (1 - threshold) ** SKETCH, one in 16 million for 0.75; the
@@ -177,23 +178,23 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75, shingle_words
         F.sum(F.greatest("n_shingles", F.lit(SET_BLOCK // LIST_BLOCK))).alias("weight"))
     wanted = (pair_blocks(matched.join(weights, "value").select("value", "id", "set_key", "weight"),
                           "weight", SET_BLOCK)
-              .groupBy("id", "set_key")
+              .groupBy("id", "set_key", F.xxhash64("set_key").alias("class"))
               .agg(F.collect_list(F.struct("value", "low", "high", "block")).alias("lists")))
     texts = documents.select(F.col(id_column).cast("long").alias("id"), F.col(text_column).alias("text"))
     texts = flag_keys(texts, "id", matched, "id", "matched").where("matched").drop("matched").join(wanted, "id")
-    schema = "value long, low int, high int, block int, id long, shingles binary"
+    schema = "value long, low int, high int, block int, class long, shingles binary"
 
     def full_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             rows, size = [], 0
-            columns = zip(batch.column("id").to_pylist(), batch.column("set_key").to_pylist(),
+            columns = zip(batch.column("class").to_pylist(), batch.column("set_key").to_pylist(),
                           batch.column("lists").to_pylist(), shingle_sets(batch.column("text"), shingle_words))
-            for doc_id, key, places, values in columns:
+            for name, key, places, values in columns:
                 if _key(values) != key:
                     continue  # another text under the same id
                 # Six bytes tell the shingles of a few thousand texts apart.
                 short = values.view(np.uint8).reshape(-1, 8)[:, :6].tobytes()
-                rows += [{**place, "id": doc_id, "shingles": short} for place in places]
+                rows += [{**place, "class": name, "shingles": short} for place in places]
                 size += len(short) * len(places)
                 if size > 1 << 24:
                     yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema(schema))
@@ -212,16 +213,19 @@ def near_duplicate_groups(documents: DataFrame, percent: int = 75, shingle_words
                                len(short))
         block = table["block"].to_numpy()
         apart = block[:, None] != block if table["low"][0] != table["high"][0] else None
-        left, right = _links(table["id"].to_numpy(), sizes, shared, apart, percent)
+        left, right = _links(table["class"].to_numpy(), sizes, shared, apart, percent)
         if len(left):
-            yield {"id": left, "other": right}
+            yield {"class": left, "other": right}
 
     links = by_group(texts.mapInArrow(full_sets, schema), ["value", "low", "high"], confirm,
-                     "id long, other long")
-    components = connected_components(links, "id", "other")
+                     "class long, other long")
+    components = connected_components(links, "class", "other")
+    linked = classes.join(components, F.xxhash64("set_key") == F.col("node")).select("set_key", "id", "component")
+    smallest = linked.groupBy("component").agg(F.min("id").alias("smallest"))
+    linked = linked.join(smallest, "component").select("set_key", F.col("smallest").alias("component"))
 
     # Classes of one document that link with nothing need no entry here.
-    named = (classes.join(components, F.col("id") == F.col("node"), "left")
+    named = (classes.join(linked, "set_key", "left")
              .where((F.col("copies") > 1) | F.col("component").isNotNull())
              .select("set_key", F.coalesce("component", "id").alias("component")))
     return (sketches.join(named, "set_key", "left")

@@ -14,6 +14,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from martlet.llm import (chat, exact_search, language_model, line_dedup, multi_index,
                          near_duplicates, notices, packing, subwords, toxicity)
 
@@ -68,6 +69,23 @@ def test_near_duplicates_equal_brute_force(documents, empty, texts):
     assert near_duplicates.near_duplicate_groups(empty).count() == 0
 
 
+def test_texts_under_one_id_are_grouped_apart(spark, texts):
+    rows = [(3, texts[0]), (5, texts[60]), (5, texts[1]), (8, texts[2])]
+    frame = spark.createDataFrame(rows, "doc_id long, text string")
+    found = near_duplicates.near_duplicate_groups(frame).collect()
+    assert sorted((r.doc_id, r.component_id, r.kept) for r in found) == [
+        (3, 3, True), (5, 3, False), (5, 5, True), (8, 8, True)]
+
+
+def test_one_row_of_each_group_stays(spark, texts):
+    rows = [(3, texts[0]), (3, texts[0]), (None, texts[0]), (5, texts[60]), (5, texts[1]),
+            (None, texts[2]), (None, texts[2]), (7, ""), (7, None)]
+    frame = spark.createDataFrame(rows, "doc_id long, text string").repartition(3)
+    kept = corpus_pipeline.drop_near_duplicates(spark, frame, "")
+    assert Counter(map(tuple, kept.collect())) == Counter(
+        [(3, texts[0]), (5, texts[1]), (None, texts[2]), (7, ""), (7, None)])
+
+
 def test_long_lists_are_compared_in_blocks(documents, monkeypatch):
     whole = {tuple(r) for r in near_duplicates.near_duplicate_groups(documents).collect()}
     monkeypatch.setattr(near_duplicates, "LIST_BLOCK", 1)
