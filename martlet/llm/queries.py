@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.llm import chat, exact_search, language_model, line_dedup, multi_index, near_duplicates
-from martlet.llm import notices, packing, subwords, toxicity
+from martlet.llm import notices, packing, passages, subwords, toxicity
 
 
 def _table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -86,3 +86,11 @@ def encoded_documents(spark: SparkSession, folder: str) -> DataFrame:
     model = tokenizer_file("piece_bpe_32k.model")
     return subwords.decode_texts(
         subwords.encode_texts(_table(spark, folder, "documents"), model), model)
+
+
+def unrepeated_texts(spark: SparkSession, folder: str) -> DataFrame:
+    """What remains of every document without the passages of 200 bytes that repeat anywhere."""
+    documents = _table(spark, folder, "documents").select("doc_id", "text", F.octet_length("text").alias("n_bytes"))
+    return passages.remove_repeated_passages(documents).select(
+        "doc_id", F.coalesce("n_bytes", F.lit(0)).cast("long").alias("n_bytes"), "n_removed", "n_spans",
+        F.sha2("kept", 256).alias("kept_sha256"))
