@@ -38,7 +38,7 @@ from martlet.llm.words import SLICE_BYTES, SpanHasher, text_slices
 from martlet.sources.tables import stage
 
 LENGTH = 200
-ANCHOR = 32
+ANCHOR = 64
 # Text of one suffix array.
 SHARD_BYTES = 2_000_000
 # Stands between segments; no UTF-8 text holds it.

@@ -69,44 +69,59 @@ def _induce_by_letters(text: np.ndarray, leftmost: np.ndarray, letters: int) ->
 def _induce_one_by_one(numbers: np.ndarray, is_smaller: np.ndarray, leftmost: np.ndarray, letters: int) -> np.ndarray:
     ends = np.cumsum(np.bincount(numbers, minlength=letters))
     heads, tails = [0, *ends[:-1].tolist()], ends.tolist()
-    text, small, order = numbers.tolist(), is_smaller.tolist(), [-1] * len(numbers)
-    for at in leftmost[::-1].tolist():
-        tails[text[at]] -= 1
-        order[tails[text[at]]] = at
-    last = len(text) - 1
-    order[heads[text[last]]] = last
-    heads[text[last]] += 1
+    # What each suffix induces: the letter before it, if the suffix there is of the kind sought. Free places (-1)
+    # and the first suffix induce nothing.
+    none = np.array([-1])
+    larger = np.concatenate([none, np.where(is_smaller[:-1], -1, numbers[:-1]), none]).tolist()
+    smaller = np.concatenate([none, np.where(is_smaller[:-1], numbers[:-1], -1), none]).tolist()
+    last = len(numbers) - 1
+    order = [-1] * len(numbers)
+    for at, letter in zip(leftmost[::-1].tolist(), numbers[leftmost[::-1]].tolist()):
+        tails[letter] -= 1
+        order[tails[letter]] = at
+    order[heads[numbers[last]]] = last
+    heads[numbers[last]] += 1
     for at in order:  # filled ahead of the scan
-        if at > 0 and not small[at - 1]:
-            letter = text[at - 1]
+        letter = larger[at]
+        if letter >= 0:
             order[heads[letter]] = at - 1
             heads[letter] += 1
     tails = ends.tolist()
     for i in range(last, -1, -1):
         at = order[i]
-        if at > 0 and small[at - 1]:
-            letter = text[at - 1]
+        letter = smaller[at]
+        if letter >= 0:
             tails[letter] -= 1
             order[tails[letter]] = at - 1
     return np.array(order, np.int32)
 
 
-def _numbered(text: np.ndarray, leftmost: np.ndarray, order: np.ndarray) -> tuple[np.ndarray, int]:
-    """Numbers of the pieces that begin at ``leftmost``, by their ``order``, and how many differ."""
-    size = np.zeros(len(text), np.int64)
-    size[leftmost[:-1]] = np.diff(leftmost) + 1
-    one, two = order[:-1], order[1:]
-    # The last piece, of size 0 here, ends with the text and equals no other.
-    same = (size[one] == size[two]) & (size[one] > 0)
-    sizes = size[one[same]]
-    if len(sizes):
-        begin = np.cumsum(sizes) - sizes
-        inside = np.arange(int(sizes.sum())) - np.repeat(begin, sizes)
-        equal = text[np.repeat(one[same], sizes) + inside] == text[np.repeat(two[same], sizes) + inside]
-        same[same] = np.logical_and.reduceat(equal, begin)
-    number = np.zeros(len(text), np.int32)
-    number[order[1:]] = np.cumsum(~same)
-    return number[leftmost], int(number[order[-1]]) + 1
+def _numbered(text: np.ndarray, is_smaller: np.ndarray, leftmost: np.ndarray) -> tuple[np.ndarray, int]:
+    """Numbers of the pieces that begin at ``leftmost``, in their order, and how many differ.
+
+    A piece ends with the first letter of the next one. Letters count together
+    with the kind of their suffix, so no piece begins another one.
+    """
+    letters = np.append(text.astype(np.int64) * 2 + is_smaller + 1, 0)
+    sizes = np.append(np.diff(leftmost) + 1, len(letters) - leftmost[-1])
+    span = int(letters.max()) + 1
+    # Pieces that agree so far have one rank, that of the first of them.
+    rank, undecided, at = np.zeros(len(leftmost), np.int64), np.arange(len(leftmost)), 0
+    while len(undecided):
+        value = rank[undecided] * span + letters[leftmost[undecided] + at]
+        order = np.argsort(value)
+        undecided, value = undecided[order], value[order]
+        place = np.arange(len(value))
+        first = np.append(True, value[1:] != value[:-1])
+        begin = np.maximum.accumulate(np.where(first, place, 0))
+        before = rank[undecided]
+        group = np.maximum.accumulate(np.where(np.append(True, before[1:] != before[:-1]), place, 0))
+        rank[undecided] = before + begin - group
+        at += 1
+        alone = first & np.append(first[1:], True)
+        undecided = undecided[~alone & (sizes[undecided] > at)]
+    found, numbers = np.unique(rank, return_inverse=True)
+    return numbers.astype(np.int32), len(found)
 
 
 def suffix_array(text: np.ndarray, letters: int) -> np.ndarray:
@@ -115,20 +130,12 @@ def suffix_array(text: np.ndarray, letters: int) -> np.ndarray:
         return np.arange(len(text), dtype=np.int32)
     is_smaller = _smaller(text)
     leftmost = (np.flatnonzero(is_smaller[1:] & ~is_smaller[:-1]) + 1).astype(np.int32)
-
-    def induce(ordered: np.ndarray) -> np.ndarray:
-        if letters <= FEW_LETTERS:
-            return _induce_by_letters(text, ordered, letters)
-        return _induce_one_by_one(text, is_smaller, ordered, letters)
-
     if len(leftmost) > 1:
-        marked = np.zeros(len(text), bool)
-        marked[leftmost] = True
-        order = induce(leftmost)
-        numbers, count = _numbered(text, leftmost, order[marked[order]])
-        del order, marked
+        numbers, count = _numbered(text, is_smaller, leftmost)
         leftmost = leftmost[suffix_array(numbers, count) if count < len(numbers) else np.argsort(numbers)]
-    return induce(leftmost)
+    if letters <= FEW_LETTERS:
+        return _induce_by_letters(text, leftmost, letters)
+    return _induce_one_by_one(text, is_smaller, leftmost, letters)
 
 
 def common_prefixes(text: np.ndarray, order: np.ndarray, stop: int) -> tuple[np.ndarray, np.ndarray]:
