@@ -314,6 +314,11 @@ class MartBuild:
             fact = self.fact_sales.withColumn("order_year", F.year("order_date"))
             write_table(fact, path, sort_by=["order_date", "order_id"],
                         partition_by=["order_year"])
+        elif name == "dim_order_charges":
+            # By year as well, so that a refresh rewrites only the years it changes.
+            charges = latest_headers(self.sources).select(
+                *MART_SCHEMAS[name].names, F.year("order_date").alias("order_year"))
+            write_table(charges, path, sort_by=["order_id"], partition_by=["order_year"])
         else:
             write_table(self.table(name), path)
         return read_mart_table(self.spark, self.out_dir, name)
@@ -339,6 +344,7 @@ class MartBuild:
 
 def read_mart_table(spark, mart_dir: str, name: str) -> DataFrame:
     """Reads one written mart table with its declared columns."""
-    df = spark.read.parquet(f"{mart_dir}/{name}")
     schema = MART_SCHEMAS.get(name)
-    return conform_schema(df, schema) if schema is not None else df
+    if schema is None:
+        return spark.read.parquet(f"{mart_dir}/{name}")
+    return conform_schema(spark.read.schema(schema).parquet(f"{mart_dir}/{name}"), schema)
