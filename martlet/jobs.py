@@ -22,10 +22,11 @@ from martlet.operators import (
     upsert_fact,
 )
 from martlet.operators.graph import linked_groups
-from martlet.plans import analysis, checks, cube, forecast, reports, segments, sketches
+from martlet.plans import analysis, baskets, charges, checks, cube, forecast, reports, segments, sketches
 from martlet.plans import dimensions as dims
 from martlet.plans import calendar as calendar_plan
 from martlet.plans.load import MartBuild, latest_headers, read_mart_table
+from martlet.plans.load import reconcile_fact_load as reconcile_lines
 from martlet.plans.mart import SalesMart
 from martlet.sources.schemas import MART_KEYS, MART_SCHEMAS, MART_TABLES
 from martlet.streaming import orders as orders_stream
@@ -192,6 +193,17 @@ def insert_missing_products(spark: SparkSession, source_dir: str) -> DataFrame:
     return insert_missing_members(target, src["order_detail"], "product_id")
 
 
+def reconcile_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What a fact load makes of every source order line, by order year."""
+    return reconcile_lines(SourceTables(spark, source_dir))
+
+
+def allocate_order_charges(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every fact line with its share of the order's tax and freight."""
+    mart = _mart(spark, source_dir)
+    return charges.allocate_order_charges(mart.fact_sales, mart.dim_order_charges)
+
+
 def lookup_product_id_by_name(spark: SparkSession, source_dir: str) -> DataFrame:
     """Resolves each product name to the lowest id carrying exactly that name."""
     product = SourceTables(spark, source_dir)["product"].select("product_id", "name")
@@ -288,6 +300,9 @@ cross_totals_group_year_gender = _report(reports.cross_totals_group_year_gender)
 selling_vs_customer_territory = _report(reports.selling_vs_customer_territory)
 sales_by_ship_to_country = _report(reports.sales_by_ship_to_country)
 sales_by_ship_to_city = _report(reports.sales_by_ship_to_city)
+sales_by_ship_to_store = _report(reports.sales_by_ship_to_store)
+customer_retention = _report(reports.customer_retention)
+products_bought_together = _report(baskets.products_bought_together)
 sales_by_staff_gender = _report(reports.sales_by_staff_gender)
 employee_sales = _report(reports.employee_sales)
 order_measures_by_product = _report(reports.order_measures_by_product)
@@ -352,6 +367,11 @@ def stream_fact_upsert(spark: SparkSession, source_dir: str) -> DataFrame:
     return orders_stream.stream_fact_upsert(spark, source_dir)
 
 
+def stream_fact_rejects(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The fact's rejects kept current from the order header and line streams."""
+    return orders_stream.stream_fact_rejects(spark, source_dir)
+
+
 def stream_daily_sales(spark: SparkSession, source_dir: str) -> DataFrame:
     """Line revenue per order day from the order streams."""
     return orders_stream.stream_daily_sales(spark, source_dir)

@@ -19,9 +19,10 @@ from __future__ import annotations
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from martlet.functions.money import line_amount, money_sum
 from martlet.functions.text import join_address_lines
 from martlet.operators import (
     add_default_members,
@@ -228,21 +229,52 @@ def fact_candidates(src: SourceTables) -> DataFrame:
     """Every latest header joined to its latest lines, with ``reason`` set
     for candidates that cannot load. Staged to the shared folder."""
     heads = checked_headers(src)
-    products = broadcast_if_small(
-        src["product"].select("product_id", F.lit(True).alias("_known_product")).distinct())
     lines = (latest_lines(src)
              .select("line_id", "order_id", "product_id",
                      F.col("order_qty").alias("quantity"), "unit_price")
-             .join(products, "product_id", "left"))
+             .join(known_products(src), "product_id", "left"))
     cand = heads.join(lines, "order_id", "left")
-    reason = (
+    return stage(cand.select(*FACT_COLUMNS, reject_reason().alias("reason")), "fact-candidates")
+
+
+def known_products(src: SourceTables) -> DataFrame:
+    """The ids of all products, with a flag for :func:`reject_reason`."""
+    return broadcast_if_small(
+        src["product"].select("product_id", F.lit(True).alias("_known_product")).distinct())
+
+
+def reject_reason() -> Column:
+    """Why a checked header and its line cannot load, null if they can."""
+    return (
         F.when(F.col("line_id").isNull(), F.lit("no_lines"))
         .when(F.col("unit_price").isNull(), F.lit("null_unit_price"))
         .when(F.col("_known_product").isNull(), F.lit("unknown_product"))
         .otherwise(F.col("_header_reason"))
     )
-    cand = cand.select(*FACT_COLUMNS, reason.alias("reason"))
-    return stage(cand, "fact-candidates")
+
+
+def reconcile_fact_load(src: SourceTables) -> DataFrame:
+    """Row counts and amounts of all source lines by order year and what a load makes of them.
+
+    Every row has one outcome: ``repeated`` (a copy of another row), ``superseded``
+    (a later version exists), ``no_order``, the reason it is rejected for, or
+    ``loaded``. The rows are shuffled once on the line id, to rank their versions,
+    and once on the order id.
+    """
+    versions = Window.partitionBy("line_id").orderBy(F.col("modified_date").desc())
+    later = F.lag("modified_date").over(versions)
+    rows = (src["order_detail"]
+            .select("line_id", "order_id", "product_id", "order_qty", "unit_price", "modified_date")
+            .withColumn("_age", F.when(later == F.col("modified_date"), "repeated")
+                        .when(later.isNotNull(), "superseded"))
+            .join(known_products(src), "product_id", "left"))
+    heads = checked_headers(src).select("order_id", F.year("order_date").alias("order_year"), "_header_reason")
+    outcome = (F.when(F.col("_age").isNotNull(), F.col("_age"))
+               .when(F.col("order_year").isNull(), "no_order")
+               .otherwise(F.coalesce(reject_reason(), F.lit("loaded"))))
+    return (rows.join(heads, "order_id", "left").groupBy("order_year", outcome.alias("outcome"))
+            .agg(F.count(F.lit(1)).alias("row_count"),
+                 money_sum(line_amount("order_qty", "unit_price")).alias("amount")))
 
 
 class MartBuild:

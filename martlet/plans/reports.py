@@ -273,6 +273,40 @@ def sales_by_ship_to_city(mart: SalesMart) -> DataFrame:
             .select("city", "order_count", "total_sales"))
 
 
+def sales_by_ship_to_store(mart: SalesMart) -> DataFrame:
+    """Total sales by the stores at the ship-to address, null where there is none.
+
+    The names of all stores at one address are one member, so an order sent
+    there counts once.
+    """
+    names = F.array_sort(F.collect_set("store_name"))
+    stores = mart.dim_store.groupBy("location_id").agg(
+        F.when(F.size(names) > 0, F.array_join(names, " | ")).alias("store_names"))
+    return (order_measures(_per_location(mart).join(stores, "location_id", "left"), ["store_names"], reaggregate=True)
+            .select("store_names", "order_count", "total_sales"))
+
+
+def customer_retention(mart: SalesMart) -> DataFrame:
+    """How many customers of each first-order month order again in later months, and for how much.
+
+    Orders are summed by customer and month before they are shuffled, so a
+    customer with very many orders is a few rows. A cohort's size is the number
+    of its customers who ordered in its first month: all of them.
+    """
+    month = F.trunc("order_date", "month")
+    monthly = order_measures(mart.order_totals.withColumn("month", month), ["customer_id", "month"]).drop("total_sales")
+    cohort = F.min("month").over(Window.partitionBy("customer_id"))
+    since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
+    active = (monthly.withColumn("cohort_month", cohort)
+              .withColumn("months_since", since).withColumn("order_count", F.lit(1)))
+    rows = order_measures(active, ["cohort_month", "months_since"], reaggregate=True)
+    # One row a month and distance: few, however many customers there are.
+    size = F.max(F.when(F.col("months_since") == 0, F.col("order_count"))).over(Window.partitionBy("cohort_month"))
+    return rows.withColumn("cohort_size", size).select(
+        "cohort_month", "months_since", "cohort_size", F.col("order_count").alias("active_customers"),
+        (F.col("order_count") / F.col("cohort_size")).alias("retention"), "total_sales")
+
+
 def _per_employee(mart: SalesMart) -> DataFrame:
     return order_measures(mart.order_totals, ["employee_id"]).drop("total_sales")
 

@@ -15,9 +15,10 @@ import datetime as dt
 from decimal import Decimal
 
 import pytest
+from pyspark.sql import functions as F
 
-from martlet.plans import analysis, reports
-from martlet.plans.load import MartBuild
+from martlet.plans import analysis, baskets, charges, reports
+from martlet.plans.load import MartBuild, reconcile_fact_load
 from martlet.plans.mart import SalesMart
 from martlet.sources.schemas import SOURCE_SCHEMAS
 from martlet.sources.tables import SourceTables
@@ -214,3 +215,36 @@ def test_a_change_is_late_after_thirty_days_not_at_them(spark):
          (2, 1, dt.datetime(2011, 1, 31, 0, 0, 1))],
         "line_id long, order_id long, modified_date timestamp")
     assert _rows(reports.late_line_changes(headers, lines), "line_id", "days_late", "versions") == {(2, 30, 2)}
+
+
+def test_products_of_one_order(mart):
+    rows = baskets.products_bought_together(mart).collect()
+    assert [tuple(row) for row in rows] == [(1, 2, 1, 2, 2, 0.75)]
+
+
+def test_retention_over_a_gap_of_months(mart):
+    january, april = dt.date(2011, 1, 1), dt.date(2011, 4, 1)
+    assert {tuple(row) for row in reports.customer_retention(mart).collect()} == {
+        (january, 0, 1, 1, 1.0, 231), (january, 12, 1, 1, 1.0, 108), (april, 0, 1, 1, 1.0, 50)}
+
+
+def test_shares_of_charges_add_up(mart):
+    d = Decimal
+    rows = charges.allocate_order_charges(mart.fact_sales, mart.dim_order_charges)
+    assert _rows(rows, "line_id", "line_total", "tax_share", "freight_share", "total_sales") == {
+        (1, 180, d("13.7143"), d("4.2857"), 198), (2, 30, d("2.2857"), d("0.7143"), 33), (3, 45, 4, 1, 50),
+        (4, 100, 8, None, 108)}
+
+
+def test_every_line_has_one_outcome(spark, mart):
+    lines = mart.build.sources["order_detail"]
+    # Line 1 was changed later and arrived twice then; line 9 has no order, line 8 no price.
+    later = lines.where("line_id = 1").withColumn("modified_date", F.lit(dt.datetime(2012, 5, 1)).cast("timestamp_ntz"))
+    lost = lines.where("line_id = 2").withColumns({"line_id": F.lit(9).cast("long"), "order_id": F.lit(999).cast("long")})
+    unpriced = lines.where("line_id = 4").withColumns(
+        {"line_id": F.lit(8).cast("long"), "unit_price": F.lit(None).cast("decimal(19,4)")})
+    sources = mart.build.sources.with_tables(
+        order_detail=lines.union(later).union(later).union(lost).union(unpriced))
+    assert {tuple(row) for row in reconcile_fact_load(sources).collect()} == {
+        (2011, "loaded", 3, 255), (2012, "loaded", 1, 100), (2011, "superseded", 1, 180), (2011, "repeated", 1, 180),
+        (None, "no_order", 1, 30), (2012, "null_unit_price", 1, None)}
