@@ -11,7 +11,9 @@ Data and queries are dealt into blocks of bounded size, and each pair of
 blocks is one tree. Every query starts with its k-th score against a bounded
 sample of the data, so trees prune from their first pair on.
 
-Vectors that are null or hold null or non-finite components take no part.
+Vectors that are null or hold null or non-finite components take no part, nor
+do those of another length than most; of rows with one id one counts. Scores
+must fit 63 bits.
 Rows with a query's own id are not its candidates. Equal scores go to the
 smaller id; an empty table gives an empty result.
 """
@@ -34,8 +36,8 @@ DATA_BLOCK = 8192
 QUERY_BLOCK = 2048
 LEAF = 256
 SAMPLE = 2048
-# Room for the positions of a block's rows below a score in one sortable number.
-_PLACES = 1 << 20
+# Whole numbers up to this size are exact as doubles.
+_EXACT = float(1 << 53)
 
 
 class Node:
@@ -68,6 +70,13 @@ class Node:
             self.children = [Node(vectors, group, point, is_query) for group, point in groups if len(group)]
 
 
+def products(queries: np.ndarray, data: np.ndarray) -> np.ndarray:
+    """Inner products of whole-number vectors, exact up to 63 bits."""
+    if np.abs(queries).max() * np.abs(data).max() * data.shape[1] < _EXACT:
+        return (queries @ data.T).astype(np.int64)
+    return queries.astype(np.int64) @ data.astype(np.int64).T
+
+
 def search_block(query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray,
                  data_ids: np.ndarray, data: np.ndarray, k: int) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """(query, ids, scores) of each query's best ``k`` in ``data`` that reach its floor.
@@ -77,13 +86,16 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray,
     vectors = np.concatenate([data, queries])
     is_query = np.arange(len(vectors)) >= len(data)
     offset = len(data)
-    best = np.full((len(queries), k), np.iinfo(np.int64).min)
+    # Scores found so far and where in the data they are, -1 for none; the last column is the worst.
+    best = np.full((len(queries), k), np.iinfo(np.int64).min + 1)
+    place = np.full((len(queries), k), -1)
     worst = floors.astype(float)
     root = Node(vectors, np.arange(len(vectors)), 0, is_query)
 
     def bound(a: Node, b: Node) -> float:
-        # One more than the bound, for rounding; scores are whole numbers.
-        return float(a.centre @ b.centre) + a.radius * (b.length + b.radius) + b.radius * a.length + 1
+        # A little above the bound, for rounding.
+        limit = float(a.centre @ b.centre) + a.radius * (b.length + b.radius) + b.radius * a.length
+        return limit + 1 + 1e-12 * (a.length + a.radius) * (b.length + b.radius)
 
     pairs = [(root, root)]
     while pairs:
@@ -97,16 +109,21 @@ def search_block(query_ids: np.ndarray, queries: np.ndarray, floors: np.ndarray,
             split = [(x, y) for x in a.children or [a] for y in b.children or [b]]
             pairs += sorted(split, key=lambda pair: bound(*pair))
             continue
-        scores = (queries[mine] @ data[b.data].T).astype(np.int64)
-        keys = scores * _PLACES + (_PLACES - 1 - b.data)
-        keys[query_ids[mine][:, None] == data_ids[b.data]] = np.iinfo(np.int64).min
-        keys = np.concatenate([best[mine], keys], axis=1)
-        best[mine] = -np.partition(-np.maximum(keys, -np.iinfo(np.int64).max), k - 1, axis=1)[:, :k]
-        kth = best[mine].min(axis=1)
-        worst[mine] = np.maximum(worst[mine], np.where(kth > -(1 << 62), kth // _PLACES, worst[mine]))
-    for i, keys in enumerate(best):
-        keys = keys[keys > -(1 << 62)]
-        yield int(query_ids[i]), data_ids[_PLACES - 1 - keys % _PLACES], keys // _PLACES
+        scores = products(queries[mine], data[b.data])
+        other = query_ids[mine][:, None] != data_ids[b.data]
+        better = np.flatnonzero((other & ((scores >= best[mine][:, -1:]) | (place[mine][:, -1:] < 0))).any(axis=1))
+        mine = mine[better]
+        scores = np.concatenate([best[mine], np.where(other, scores, np.iinfo(np.int64).min + 1)[better]], axis=1)
+        places = np.concatenate([place[mine], np.where(other, b.data, -1)[better]], axis=1)
+        # Rows of a query's own id rank with those not found, after all others.
+        first = np.lexsort((places, -scores, places < 0))[:, :k]
+        best[mine] = np.take_along_axis(scores, first, axis=1)
+        place[mine] = np.take_along_axis(places, first, axis=1)
+        full = place[mine, -1] >= 0
+        worst[mine[full]] = np.maximum(worst[mine[full]], best[mine[full], -1])
+    for i, (scores, places) in enumerate(zip(best, place)):
+        found = places >= 0
+        yield int(query_ids[i]), data_ids[places[found]], scores[found]
 
 
 def exact_top_k(vectors: DataFrame, is_query: Column, k: int, scale: int = 256,
