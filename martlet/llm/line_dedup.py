@@ -12,7 +12,8 @@ positions count characters, as edits do, however many bytes they take.
 Of lines that are equal, the document with the smallest id keeps its first
 one. Of lines that nearly agree, the one that occurs in the smallest id goes
 first (then the one with the smaller hash), and a line that nearly agrees with
-an earlier one is removed wherever it stands. Lines of fewer than ``shortest``
+an earlier one that stays is removed wherever it stands. So every line removed has
+a line like it among those that stay. Lines of fewer than ``shortest``
 bytes go only if they are equal, as two edits may make another word of them.
 Empty lines, which set paragraphs apart, stay. So does every document, even if
 all its lines go.
@@ -176,12 +177,12 @@ def _meetings(table: pa.Table, edits: int) -> Iterator[dict]:
 
 
 def _varied(table: pa.Table, edits: int) -> Iterator[dict]:
-    """Lines of one group that ask for an earlier line within ``edits`` edits and have one."""
+    """Lines of one group that ask for an earlier standing line within ``edits`` edits and have one."""
     if len(table) < 2:
         return
     line, first = table["line"].to_numpy(), table["first"].to_numpy()
     order = np.lexsort((line, first))
-    asks = table["asks"].to_numpy()[order]
+    asks, stands, names = (table[name].to_numpy()[order] for name in ("asks", "stands", "line"))
     texts = table["content"].take(pa.array(order)).to_pylist()
     raw = [np.frombuffer(text.encode("utf-8", "replace"), np.uint8) for text in texts]
     ends = np.cumsum([len(data) for data in raw])
@@ -190,7 +191,8 @@ def _varied(table: pa.Table, edits: int) -> Iterator[dict]:
     found = []
     for at in np.flatnonzero(asks):
         away = np.abs(counts[:at] - counts[at])
-        near = np.flatnonzero(np.minimum(away, 256 - away).sum(axis=1) <= 2 * edits)
+        near = np.flatnonzero((np.minimum(away, 256 - away).sum(axis=1) <= 2 * edits)
+                              & stands[:at] & (names[:at] != names[at]))
         if any(edit_distance(texts[other], texts[at], edits) <= edits for other in near):
             found.append(line[order[at]])
     if found:
@@ -199,7 +201,7 @@ def _varied(table: pa.Table, edits: int) -> Iterator[dict]:
 
 def varied_lines(documents: DataFrame, firsts: DataFrame, edits: int = EDITS, shortest: int = SHORTEST,
                  text_column: str = "text", block: int = FAMILY_BLOCK) -> DataFrame:
-    """Hashes of the lines within ``edits`` edits of an earlier one.
+    """Hashes of the lines within ``edits`` edits of an earlier one that is not among them.
 
     ``firsts`` holds each ``line`` and the smallest document id it occurs in,
     ``first``; lines are in the order of both.
@@ -278,15 +280,42 @@ def varied_lines(documents: DataFrame, firsts: DataFrame, edits: int = EDITS, sh
     def search(rows: DataFrame) -> DataFrame:
         return by_group(rows, ["key", "block"], lambda _, table: _varied(table, edits), "line long").distinct()
 
-    within = stage(search(members.select(*fields, F.lit(True).alias("asks"))), "varied-lines")
+    stands = F.lit(True).alias("stands")
+    within = stage(search(members.select(*fields, F.lit(True).alias("asks"), stands)), "varied-lines")
     # The few that found none ask the other blocks of their family.
     large = members.where("blocks > 1")
     asking = (large.join(within, "line", "left_anti").withColumnRenamed("block", "own")
               .withColumn("block", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
               .where("block != own"))
-    across = search(large.select(*fields, F.lit(False).alias("asks"))
-                    .unionByName(asking.select(*fields, F.lit(True).alias("asks"))))
-    return within.union(across).distinct()
+    across = search(large.select(*fields, F.lit(False).alias("asks"), stands)
+                    .unionByName(asking.select(*fields, F.lit(True).alias("asks"), stands)))
+
+    def resembling(asks: DataFrame, stands: DataFrame) -> DataFrame:
+        """Lines of ``asks`` near an earlier one of ``stands``; in a large family the fewer visit all blocks."""
+        sides = [members.join(lines, "line", "left_semi").withColumns({"asks": F.lit(asking), "stands": F.lit(not asking)})
+                 for lines, asking in ((asks, True), (stands, False))]
+        rows = sides[0].unionByName(sides[1]).drop("block", "blocks")
+        sizes = (rows.groupBy("key").agg(F.count_if("asks").alias("asked"), F.count_if("stands").alias("standing"))
+                 .where("asked > 0 and standing > 0"))
+        count = F.ceil((F.col("asked") + F.col("standing")) / block).cast("int")
+        own = F.array(F.pmod(F.xxhash64("line"), count).cast("int"))
+        visits = F.col("asks") == (F.col("asked") < F.col("standing"))
+        return search(rows.join(sizes, "key").withColumn(
+            "block", F.explode(F.when(visits, F.sequence(F.lit(0), count - 1)).otherwise(own)))
+            .select(*fields, "asks", "stands"))
+
+    # Lines without an earlier one like them stay, and those like a line that stays go. What is left is like
+    # removed lines only and is decided among itself, in the same way.
+    open_ = stage(within.union(across).distinct(), "open-lines")
+    stay = members.select("line").distinct().join(open_, "line", "left_anti")
+    gone = open_.limit(0)
+    while not open_.isEmpty():
+        found = stage(resembling(open_, stay), "removed-lines")
+        gone = gone.union(found)
+        left = stage(open_.join(found, "line", "left_anti"), "open-lines")
+        open_ = stage(resembling(left, left), "open-lines")
+        stay = left.join(open_, "line", "left_anti")
+    return gone
 
 
 def line_occurrences(documents: DataFrame, shortest: int, id_column: str, text_column: str) -> DataFrame:

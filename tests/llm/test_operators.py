@@ -131,6 +131,27 @@ def test_lines_within_two_edits_are_found_and_removed(spark, empty):
     assert line_dedup.dedupe_lines(empty).count() == 0
 
 
+def like_a_kept_line(lines):
+    """Positions of the lines within two edits of an earlier one that stays."""
+    kept, gone = [], set()
+    for i, line in enumerate(lines):
+        if any(line_dedup.edit_distance(line, other, 2) <= 2 for other in kept):
+            gone.add(i)
+        else:
+            kept.append(line)
+    return gone
+
+
+def test_chains_of_near_lines_keep_what_resembles_no_kept_line(spark):
+    line, lines = "a line that changes two letters at a time", []
+    for i in range(9):
+        lines.append(line)
+        line = line[:4 * i] + "ZZ" + line[4 * i + 2:]
+    frame = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").repartition(3)
+    kept = {row.doc_id for row in line_dedup.dedupe_lines(frame).where("text != ''").collect()}
+    assert kept == set(range(9)) - like_a_kept_line(lines) == {0, 2, 4, 6, 8}
+
+
 def test_large_family_of_lines_is_compared_across_blocks(spark):
     rng = random.Random(11)
     base = "every line of this family says nearly the same thing"
@@ -142,8 +163,7 @@ def test_large_family_of_lines_is_compared_across_blocks(spark):
         if "".join(line) not in lines:
             lines.append("".join(line))
     frame = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").repartition(3)
-    expected = {i for i, line in enumerate(lines)
-                if any(line_dedup.edit_distance(line, other, 2) <= 2 for other in lines[:i])}
+    expected = like_a_kept_line(lines)
     assert len(expected) < 149
     firsts = (line_dedup.line_occurrences(frame, 20, "doc_id", "text")
               .groupBy("line").agg(F.min("doc_id").alias("first")))
@@ -174,8 +194,7 @@ def test_near_lines_count_characters_not_bytes(spark):
             lines.append("".join(line))
     lines = list(dict.fromkeys(lines))
     frame = spark.createDataFrame(list(enumerate(lines)), "doc_id long, text string").repartition(3)
-    expected = {i for i, line in enumerate(lines)
-                if any(line_dedup.edit_distance(line, other, 2) <= 2 for other in lines[:i])}
+    expected = like_a_kept_line(lines)
     assert {1, 3} < expected
     firsts = (line_dedup.line_occurrences(frame, 20, "doc_id", "text")
               .groupBy("line").agg(F.min("doc_id").alias("first")))
@@ -290,6 +309,31 @@ def test_vector_searches_against_brute_force(spark):
         assert search(frame.limit(0), F.col("vec_id") % 20 == 0, 3).count() == 0
 
 
+def test_large_components_and_repeated_rows(spark):
+    rng = np.random.default_rng(3)
+    for scale in (3e3, 3e5):
+        values = rng.normal(size=(300, 8)) * scale
+        rows = [(i, [float(x) for x in row], "own") for i, row in enumerate(values)]
+        odd = [rows[0], rows[50], rows[7], (900, [1.0, 2.0], "short"), (901, None, "none"), (None, rows[1][1], "no id")]
+        frame = spark.createDataFrame([*rows, *odd], "vec_id long, embedding array<double>, score string")
+        whole = [[int(x) for x in row] for row in np.floor(values * 256)]
+        want = set()
+        for query in range(0, 300, 50):
+            scores = {i: sum(a * b for a, b in zip(whole[query], row)) for i, row in enumerate(whole) if i != query}
+            order = sorted(scores, key=lambda i: (-scores[i], i))[:5]
+            want |= {(query, rank, i, scores[i]) for rank, i in enumerate(order, 1)}
+        assert {tuple(r) for r in exact_search.exact_top_k(frame, F.col("vec_id") % 50 == 0, 5).collect()} == want
+    near = multi_index.approximate_top_k(frame, F.col("vec_id") % 50 == 0, 5).collect()
+    assert len({(r.query_id, r.vec_id) for r in near}) == len(near) == 30
+
+
+def test_a_word_of_many_letters_becomes_pieces(spark):
+    text = "made up " + "abcdefgh" * 25_000
+    rows = subwords.decode_texts(subwords.encode_texts(
+        spark.createDataFrame([(1, text)], "doc_id long, text string"), PIECES), PIECES).collect()
+    assert rows[0].decoded == text
+
+
 def test_language_model_base_counts_and_gain(documents, empty, texts):
     trains = F.col("doc_id") % 7 != 2
     rows = language_model.score_texts(documents, trains).collect()
