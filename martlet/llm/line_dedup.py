@@ -48,6 +48,8 @@ SENT_ENTRIES = 500_000
 CROWD = 64
 # Lines of one family that are compared in one task.
 FAMILY_BLOCK = 2000
+# Characters of a family that are laid out as a table, to compare many lines at once.
+SIDE_BY_SIDE = 8_000_000
 
 
 def line_spans(offsets: np.ndarray, data: np.ndarray, shortest: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -132,6 +134,46 @@ def edit_distance(a: str, b: str, limit: int) -> int:
     return next((e for e in range(limit + 1) if reach[e] & target), limit + 1)
 
 
+def padded(texts: list[str], limit: int) -> tuple[np.ndarray, np.ndarray]:
+    """Code points of texts as rows, with room for ``limit`` more on both sides, and the texts' lengths."""
+    lengths = np.array([len(text) for text in texts])
+    codes = np.zeros((len(texts), int(lengths.max(initial=0)) + 2 * limit + 1), np.uint32)
+    for row, text in zip(codes, texts):
+        row[limit:limit + len(text)] = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), np.uint32) + 1
+    return codes, lengths
+
+
+def any_within(one: int, others: np.ndarray, codes: np.ndarray, lengths: np.ndarray, limit: int) -> bool:
+    """Whether a text is within ``limit`` edits of any of the others, all compared at once.
+
+    ``codes`` and ``lengths`` come from :func:`padded`; the others may differ
+    in length by no more than ``limit``.
+    """
+    others = others[np.abs(lengths[others] - lengths[one]) <= limit]
+    size, ends, held = int(lengths[one]), lengths[others], codes[others]
+    own, width = codes[one], 2 * limit + 1
+    differs = held != own
+    if (differs.sum(axis=1) <= limit)[ends == size].any():
+        return True
+    # A common beginning needs no edits, so each comparison starts after it.
+    at = np.minimum(np.where(differs.any(axis=1), differs.argmax(axis=1) - limit, size), np.minimum(ends, size))
+    # Edits between the first i characters of one and the first i + d - limit of another, in column d.
+    edits = np.tile(np.abs(np.arange(width) - limit), (len(others), 1))
+    edits[:, :limit] = limit + 1
+    while len(at):
+        done = at == size
+        if (edits[done, ends[done] - size + limit] <= limit).any():
+            return True
+        on = ~done & (edits.min(axis=1) <= limit)
+        at, ends, held, edits = at[on], ends[on], held[on], edits[on]
+        new = edits + (np.take_along_axis(held, at[:, None] + np.arange(width), axis=1) != own[at + limit][:, None])
+        np.minimum(new[:, :-1], edits[:, 1:] + 1, out=new[:, :-1])
+        for d in range(1, width):
+            np.minimum(new[:, d], new[:, d - 1] + 1, out=new[:, d])
+        at, edits = at + 1, new
+    return False
+
+
 def profiles(data: np.ndarray, start: np.ndarray, end: np.ndarray) -> np.ndarray:
     """Eight letter counts of each line, a byte each; an edit changes two by at most one."""
     kinds = (data.astype(np.uint32) * 2654435761 >> 13) & 7
@@ -189,11 +231,18 @@ def _varied(table: pa.Table, edits: int) -> Iterator[dict]:
     letters = profiles(np.concatenate(raw), np.concatenate([[0], ends[:-1]]), ends)
     counts = letters.view(np.uint8).reshape(-1, 8).astype(np.int16)
     found = []
+    # Many lines are compared at once if they are short enough to lie side by side.
+    longest = max(map(len, texts))
+    codes, lengths = padded(texts, edits) if longest * len(texts) <= SIDE_BY_SIDE else (None, None)
     for at in np.flatnonzero(asks):
         away = np.abs(counts[:at] - counts[at])
         near = np.flatnonzero((np.minimum(away, 256 - away).sum(axis=1) <= 2 * edits)
                               & stands[:at] & (names[:at] != names[at]))
-        if any(edit_distance(texts[other], texts[at], edits) <= edits for other in near):
+        if codes is not None and len(near) > 16:
+            like = any_within(at, near, codes, lengths, edits)
+        else:
+            like = any(edit_distance(texts[other], texts[at], edits) <= edits for other in near)
+        if like:
             found.append(line[order[at]])
     if found:
         yield {"line": found}

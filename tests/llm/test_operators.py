@@ -107,6 +107,8 @@ def test_edit_distance_equals_the_plain_table():
         a, b = ("".join(rng.choice("abc") for _ in range(rng.randint(0, 8))) for _ in "ab")
         for limit in (0, 1, 2, 3):
             assert line_dedup.edit_distance(a, b, limit) == min(plain(a, b), limit + 1)
+            codes, lengths = line_dedup.padded([a, "other", b], limit)
+            assert line_dedup.any_within(2, np.array([0]), codes, lengths, limit) == (plain(a, b) <= limit)
 
 
 def test_lines_within_two_edits_are_found_and_removed(spark, empty):
