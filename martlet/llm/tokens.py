@@ -7,7 +7,7 @@ import unicodedata
 from array import array
 
 # Words that a task remembers; beyond it the memory starts anew.
-REMEMBERED_WORDS = 600_000
+REMEMBERED_WORDS = 300_000
 
 
 def byte_letters() -> dict[int, str]:

@@ -36,7 +36,7 @@ PADDING = 400
 SHARPNESS = 300
 MAX_EXAMPLES = 10_000
 # Words whose score a task remembers; beyond it the memory starts anew.
-REMEMBERED_WORDS = 500_000
+REMEMBERED_WORDS = 200_000
 
 _WORD = re.compile(r"\w+")
 
@@ -75,10 +75,12 @@ def fit(texts: list[str], labels: list[int], seed: int = 0) -> ToxicityModel:
         words = words_of(text)
         for word in words:
             if word not in known:
-                known[word] = np.array(subwords(word))
-        ids = np.concatenate([known[word] for word in words]) if words else np.zeros(0, int)
+                known[word] = np.array(subwords(word), np.int32)
+        ids = np.concatenate([known[word] for word in words]) if words else np.zeros(0, np.int32)
         unique, counts = np.unique(ids, return_counts=True)
-        bags.append((unique, (counts * SHARPNESS / (len(ids) + PADDING)).astype(np.float32)))
+        # All texts are held at once, so their bags are kept small.
+        bags.append((unique, counts.astype(np.uint16 if len(ids) < 1 << 16 else np.int32), len(ids)))
+    del known
 
     random = np.random.default_rng(seed)
     embeddings = random.normal(0, 0.1, (SUBWORD_BUCKETS, EMBEDDING_SIZE)).astype(np.float32)
@@ -88,9 +90,10 @@ def fit(texts: list[str], labels: list[int], seed: int = 0) -> ToxicityModel:
     seen_softmax = np.full_like(softmax, 1e-8)
     for _ in range(EPOCHS):
         for i in random.permutation(len(bags)):
-            ids, shares = bags[i]
-            if not len(ids):
+            ids, counts, size = bags[i]
+            if not size:
                 continue
+            shares = (counts * (SHARPNESS / (size + PADDING))).astype(np.float32)
             mean = shares @ embeddings[ids]
             logits = mean @ softmax + bias
             error = np.exp(logits - logits.max())
