@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -30,8 +31,8 @@ from pyspark.sql import functions as F
 from martlet.llm.blocks import arrow_schema
 
 MARK = "▁"
-# Words and piece pairs that a task remembers; beyond it a memory starts anew.
-REMEMBERED = 400_000
+# Words and piece pairs that a worker remembers; beyond it a memory starts anew.
+REMEMBERED = 200_000
 
 _MARKED_WORD = re.compile(f"\n|{MARK}+[^{MARK}\n]*|[^{MARK}\n]+")
 
@@ -54,6 +55,7 @@ class PieceModel:
         for value, i in self.byte_ids.items():
             self.texts[i] = bytes([value])
         self._fits: dict[tuple[str, str], bool] = {}
+        self._known: dict[str, bytes] = {}
 
     def merge(self, text: str) -> list[str]:
         """Joins the best-ranked neighbours until none form a piece."""
@@ -79,55 +81,65 @@ class PieceModel:
     def encode_words(self, words: list[str]) -> Iterator[bytes]:
         """Ids of each of the sorted ``words`` as little-endian 32-bit integers."""
         before = ""
-        last, ids = [""], [b""]
+        # For every prefix, the last piece and where it starts.
+        last, begin = [""], [0]
         numbers, longest = self.ids, self.longest
         for word in words:
             shared, most = 0, min(len(before), len(word))
             while shared < most and before[shared] == word[shared]:
                 shared += 1
-            del last[shared + 1:], ids[shared + 1:]
+            del last[shared + 1:], begin[shared + 1:]
             for end in range(shared + 1, len(word) + 1):
                 for start in range(end - longest if end > longest else 0, end):
                     piece = word[start:end]
-                    if piece not in numbers:
-                        continue
-                    number = numbers[piece]
-                    if not start or self.fits(last[start], piece):
-                        last.append(piece)
-                        ids.append(ids[start] + number.to_bytes(4, "little"))
+                    if piece in numbers and (not start or self.fits(last[start], piece)):
                         break
-                else:
-                    last.append(piece)
-                    ids.append(ids[end - 1] + b"".join(self.byte_ids[b].to_bytes(4, "little")
-                                                       for b in piece.encode("utf-8", "replace")))
+                last.append(piece)
+                begin.append(start)
             before = word
-            yield ids[-1]
+            found, end = [], len(word)
+            while end:
+                piece = last[end]
+                if piece in numbers:
+                    found.append(numbers[piece])
+                else:
+                    found.extend(self.byte_ids[b] for b in reversed(piece.encode("utf-8", "replace")))
+                end = begin[end]
+            yield np.array(found[::-1], "<i4").tobytes()
+
+    def encode(self, texts: list[str | None]) -> list[bytes]:
+        """Ids of whole texts; their words are remembered for later calls."""
+        marked = [_MARKED_WORD.findall(MARK + text.replace(" ", MARK)) if text else [] for text in texts]
+        new = {word for words in marked for word in words if word not in self._known}
+        if len(self._known) + len(new) > REMEMBERED:
+            self._known.clear()
+            new = {word for words in marked for word in words}
+        ordered = sorted(new)
+        self._known.update(zip(ordered, self.encode_words(ordered)))
+        return [b"".join(map(self._known.__getitem__, words)) for words in marked]
 
     def decode(self, ids: np.ndarray) -> str:
         """The text of the ids; the mark before the first word is dropped."""
         return b"".join(map(self.texts.__getitem__, ids.tolist()))[1:].decode("utf-8", "replace")
 
 
+@lru_cache(maxsize=1)
+def piece_model(model_file: str) -> PieceModel:
+    """The model of a file; tasks that follow one another in a worker share it and its words."""
+    return PieceModel(model_file)
+
+
 def encode_texts(documents: DataFrame, model_file: str, id_column: str = "doc_id",
                  text_column: str = "text") -> DataFrame:
     """Encodes whole texts: doc_id and ``ids``."""
     schema = "doc_id long, ids array<int>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model = PieceModel(model_file)
-        known: dict[str, bytes] = {}
+        model = piece_model(model_file)
         for batch in batches:
             for start in range(0, batch.num_rows, 1000):
                 part = batch.slice(start, 1000)
-                marked = [_MARKED_WORD.findall(MARK + text.replace(" ", MARK)) if text else []
-                          for text in part.column(1).to_pylist()]
-                new = {word for words in marked for word in words if word not in known}
-                if len(known) + len(new) > REMEMBERED:
-                    known.clear()
-                    new = {word for words in marked for word in words}
-                ordered = sorted(new)
-                known.update(zip(ordered, model.encode_words(ordered)))
-                ids = [b"".join(map(known.__getitem__, words)) for words in marked]
+                ids = model.encode(part.column(1).to_pylist())
                 bounds = np.cumsum([0, *(len(value) // 4 for value in ids)], dtype=np.int32)
                 values = pa.array(np.frombuffer(b"".join(ids), "<i4"))
                 yield pa.record_batch([part.column(0).cast(pa.int64()),
@@ -142,7 +154,7 @@ def decode_texts(encoded: DataFrame, model_file: str, ids_column: str = "ids") -
 
     @F.pandas_udf("string")
     def decode(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
-        model = PieceModel(model_file)
+        model = piece_model(model_file)
         for batch in batches:
             yield pd.Series([None if ids is None else model.decode(np.asarray(ids)) for ids in batch],
                             dtype=object)
