@@ -22,7 +22,7 @@ from martlet.operators import (
     upsert_fact,
 )
 from martlet.operators.graph import linked_groups
-from martlet.plans import analysis, baskets, charges, checks, cube, forecast, reports, segments, sketches
+from martlet.plans import analysis, baskets, charges, checks, cube, forecast, history, reports, segments, sketches
 from martlet.plans import dimensions as dims
 from martlet.plans import calendar as calendar_plan
 from martlet.plans.load import MartBuild, latest_headers, read_mart_table
@@ -198,6 +198,11 @@ def reconcile_fact_load(spark: SparkSession, source_dir: str) -> DataFrame:
     return reconcile_lines(SourceTables(spark, source_dir))
 
 
+def sales_restatements(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each order year's sales as they stood at the end of every month."""
+    return history.sales_restatements(SourceTables(spark, source_dir))
+
+
 def allocate_order_charges(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every fact line with its share of the order's tax and freight."""
     mart = _mart(spark, source_dir)

@@ -16,6 +16,7 @@ per order, not per line.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from concurrent.futures import ThreadPoolExecutor
 from functools import cached_property
 
@@ -197,11 +198,15 @@ def _in_calendar(d: Column) -> Column:
     return d.between(F.lit(CALENDAR_START).cast("date"), F.lit(CALENDAR_END).cast("date"))
 
 
-def checked_headers(src: SourceTables) -> DataFrame:
-    """Latest headers with the fact's header keys and the first header-level
-    reject reason (null when the header is fine). Staged to the shared folder."""
-    heads = latest_headers(src).select(
-        "order_id", "customer_id",
+def checked_headers(src: SourceTables, headers: DataFrame | None = None,
+                    keep: Sequence[str] = ()) -> DataFrame:
+    """Headers with the fact's header keys and the first header-level reject
+    reason (null when the header is fine). Staged to the shared folder.
+
+    These are the latest headers, unless ``headers`` gives others; ``keep``
+    names columns of theirs to pass on."""
+    heads = (latest_headers(src) if headers is None else headers).select(
+        *keep, "order_id", "customer_id",
         F.coalesce("sales_person_id", F.lit(0).cast("bigint")).alias("employee_id"),
         F.to_date("order_date").alias("order_date"),
         "territory_id",
@@ -221,7 +226,7 @@ def checked_headers(src: SourceTables) -> DataFrame:
         .when(F.col("_bad_location"), F.lit("unknown_location"))
         .when(F.col("_bad_territory"), F.lit("unknown_territory"))
     )
-    return heads.select("order_id", "customer_id", "employee_id", "order_date",
+    return heads.select(*keep, "order_id", "customer_id", "employee_id", "order_date",
                         "territory_id", "location_id", reason.alias("_header_reason"))
 
 
