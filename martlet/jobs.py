@@ -22,7 +22,7 @@ from martlet.operators import (
     upsert_fact,
 )
 from martlet.operators.graph import linked_groups
-from martlet.plans import analysis, baskets, charges, checks, cube, forecast, history, reports, segments, sketches
+from martlet.plans import analysis, baskets, charges, checks, cube, forecast, history, reach, recommendations, reports, segments, sketches
 from martlet.plans import dimensions as dims
 from martlet.plans import calendar as calendar_plan
 from martlet.plans.load import MartBuild, latest_headers, read_mart_table
@@ -308,6 +308,7 @@ sales_by_ship_to_city = _report(reports.sales_by_ship_to_city)
 sales_by_ship_to_store = _report(reports.sales_by_ship_to_store)
 customer_retention = _report(reports.customer_retention)
 products_bought_together = _report(baskets.products_bought_together)
+product_recommendations = _report(recommendations.product_recommendations)
 sales_by_staff_gender = _report(reports.sales_by_staff_gender)
 employee_sales = _report(reports.employee_sales)
 order_measures_by_product = _report(reports.order_measures_by_product)
@@ -360,6 +361,14 @@ def sales_summary_by_year_territory(spark: SparkSession, source_dir: str) -> Dat
     return cube.rollup_sales_summary(spark, target, ["year", "territory_id"])
 
 
+def rolling_category_reach(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Writes the bitmaps of who bought what in each month, then counts distinct
+    customers and orders of each category over one, three and twelve months."""
+    target = fresh_dir(spark, "reach")
+    reach.write_reach_summary(_mart(spark, source_dir), target)
+    return reach.rolling_category_reach(spark, target)
+
+
 def process_cube(spark: SparkSession, source_dir: str) -> DataFrame:
     """Validates and writes every analysis dimension and measure group; returns the log."""
     return cube.process_cube(_mart(spark, source_dir))
