@@ -31,7 +31,8 @@ from pyspark.sql import functions as F
 from martlet.llm.blocks import arrow_schema
 
 MARK = "▁"
-# Words and piece pairs that a worker remembers; beyond it a memory starts anew.
+# Words and piece pairs that a worker remembers. Beyond it the pairs start anew, and
+# of the words only those in use stay.
 REMEMBERED = 200_000
 
 _MARKED_WORD = re.compile(f"\n|{MARK}+[^{MARK}\n]*|[^{MARK}\n]+")
@@ -112,8 +113,8 @@ class PieceModel:
         marked = [_MARKED_WORD.findall(MARK + text.replace(" ", MARK)) if text else [] for text in texts]
         new = {word for words in marked for word in words if word not in self._known}
         if len(self._known) + len(new) > REMEMBERED:
-            self._known.clear()
-            new = {word for words in marked for word in words}
+            # Words that these texts use again stay.
+            self._known = {word: self._known[word] for words in marked for word in words if word in self._known}
         ordered = sorted(new)
         self._known.update(zip(ordered, self.encode_words(ordered)))
         return [b"".join(map(self._known.__getitem__, words)) for words in marked]
