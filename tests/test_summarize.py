@@ -99,3 +99,25 @@ def test_processed_cells_on_the_small_tables(spark, mart, tmp_path):
     plain = analysis.summarize(mart, measures[:3], by).collect()
     fast = analysis.summarize(mart, measures[:3], by, cells=cells).collect()
     assert normalise(fast) == normalise(plain)
+
+
+def test_attributes_of_fixed_dimensions_move_rows_once(mart):
+    by = ["date.year", "territory.territory_group", "subcategory.category_id"]
+    for grain, column in (("distinct_orders", "order_id"), ("distinct_customers", "customer_id")):
+        cells, _ = analysis._grain_cells(mart, grain, [grain], by, {})
+        plan = cells._jdf.queryExecution().executedPlan().toString()
+        moved = [line for line in plan.splitlines() if "Exchange hashpartitioning" in line and column in line]
+        assert len(moved) == 1, plan
+
+
+def test_processing_works_the_order_totals_out_once(spark, small_dir, tmp_path):
+    from martlet.plans import cube
+    own = SalesMart.from_sources(spark, small_dir)
+    want = _set(own.order_totals)
+    cube.process_cube(own, str(tmp_path / "cube"), on_key_error="report")
+    assert "Join" not in own.order_totals._jdf.queryExecution().executedPlan().toString()
+    assert _set(own.order_totals) == want
+    cells = cube.read_cells(spark, str(tmp_path / "cube"))
+    keys = ["product_id", "customer_id", "employee_id", "order_date", "territory_id", "location_id"]
+    assert _set(cells["distinct_customers"]) == _set(own.fact_sales.select(*keys).distinct())
+    assert _set(cells["distinct_orders"]) == _set(own.fact_sales.select(*keys, "order_id").distinct())
