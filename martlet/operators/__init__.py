@@ -6,6 +6,7 @@ from martlet.operators.joins import (
     broadcast_if_small,
     flag_missing_keys,
     flag_missing_keys_many,
+    is_small,
     left_join_skipping_nulls,
 )
 from martlet.operators.merge import (
@@ -35,7 +36,7 @@ __all__ = [
     "MAX_BROADCAST_ROWS", "add_default_members", "attach_single_row", "broadcast_if_small", "check_allowed_values",
     "check_attribute_dependency", "check_foreign_key", "check_max_length", "check_not_null",
     "check_primary_key", "dedupe_last_wins", "default_null_keys", "drop_helper_columns",
-    "flag_missing_keys", "flag_missing_keys_many", "insert_missing_members", "left_join_skipping_nulls",
+    "flag_missing_keys", "flag_missing_keys_many", "insert_missing_members", "is_small", "left_join_skipping_nulls",
     "lookup_key_by_name", "nan_to_null", "upsert_dimension", "upsert_fact",
     "without_reserved_keys",
 ]
