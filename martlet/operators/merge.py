@@ -7,11 +7,13 @@ table as a DataFrame; the caller writes it to a new folder.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlet.operators.joins import broadcast_if_small
+from martlet.operators.joins import MAX_BROADCAST_ROWS, is_small
 
 
 def _keys(key: str | Sequence[str]) -> list[str]:
@@ -43,18 +45,29 @@ def upsert_dimension(target: DataFrame, incoming: DataFrame, key: str | Sequence
     return merged.select(*out)
 
 
-def upsert_fact(target: DataFrame, incoming: DataFrame, key: str | Sequence[str]) -> DataFrame:
+def upsert_fact(target: DataFrame, incoming: DataFrame, key: str | Sequence[str], *,
+                max_rows: int = MAX_BROADCAST_ROWS) -> DataFrame:
     """Replaces every target row whose key arrives in ``incoming`` and adds
     new keys; an empty ``incoming`` leaves the target unchanged.
 
     Matching runs on the key over the whole target, so a row whose
     partition column (say, its year) changed still replaces its old version.
-    The incoming keys are broadcast when their size is checked to be small,
-    so the large target is filtered without being shuffled.
+    The target is filtered without being shuffled if the incoming keys, or
+    else the keys of the target that do not arrive, are few enough to be
+    broadcast (``max_rows``); only keys are shuffled to find the latter.
     """
     keys = _keys(key)
-    incoming_keys = broadcast_if_small(incoming.select(*keys).distinct())
-    kept = target.join(incoming_keys, keys, "left_anti")
+    incoming_keys = incoming.select(*keys)
+    if is_small(incoming_keys, max_rows):
+        kept = target.join(F.broadcast(incoming_keys), keys, "left_anti")
+    else:
+        others = target.select(*keys).join(incoming_keys, keys, "left_anti").checkpoint(eager=True)
+        if is_small(others, max_rows):
+            # Null keys never arrive, so here they must find themselves.
+            same = reduce(and_, [target[k].eqNullSafe(F.col(f"_kept_{k}")) for k in keys])
+            kept = target.join(F.broadcast(others.toDF(*[f"_kept_{k}" for k in keys])), same, "left_semi")
+        else:
+            kept = target.join(incoming_keys, keys, "left_anti")
     return kept.unionByName(incoming.select(*target.columns))
 
 

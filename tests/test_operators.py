@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from decimal import Decimal
 
+import pytest
 from pyspark.sql import functions as F
 
 from martlet.functions.text import amount_text, currency_text, join_address_lines, member_label
@@ -135,3 +136,14 @@ def test_currency_text(spark):
                                "a decimal(38,4)")
     got = [r.t for r in df.select(currency_text("a").alias("t")).collect()]
     assert got == ["$1,234.51", "$0.00", None]
+
+
+@pytest.mark.parametrize("max_rows", [1, 2, 3])
+def test_upsert_fact_with_more_keys_than_are_broadcast(spark, max_rows):
+    target = spark.createDataFrame([(1, "a"), (2, "b"), (None, "c"), (3, "d")], "id int, v string")
+    incoming = spark.createDataFrame([(1, "x"), (2, "y"), (4, "z")], "id int, v string")
+    merged = upsert_fact(target, incoming, "id", max_rows=max_rows)
+    assert sorted(map(tuple, merged.collect()), key=str) == \
+        sorted([(1, "x"), (2, "y"), (4, "z"), (None, "c"), (3, "d")], key=str)
+    if max_rows > 1:  # the arriving keys or those that stay are few, so no target row moves
+        assert "Exchange hashpartitioning" not in merged._jdf.queryExecution().executedPlan().toString()
