@@ -46,3 +46,12 @@ def test_all_keys_of_a_table_are_checked_in_one_scan(spark, fact):
     assert plan_of(found).count("FileScan") == 1
     assert {tuple(row) for row in found.collect()} == {
         ("fact", "customer_id", "9", 3), ("fact", "order_id", "2", 1)}
+
+
+@pytest.mark.parametrize("check", ["check_primary_keys"])
+def test_checks_read_order_totals_that_are_worked_out_once(spark, small_dir, check):
+    from martlet.plans import checks
+    from martlet.plans.mart import SalesMart
+    mart = SalesMart.from_sources(spark, small_dir)
+    getattr(checks, check)(mart)
+    assert "Join" not in mart.order_totals._jdf.queryExecution().executedPlan().toString()
