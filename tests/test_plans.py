@@ -48,7 +48,7 @@ def test_all_keys_of_a_table_are_checked_in_one_scan(spark, fact):
         ("fact", "customer_id", "9", 3), ("fact", "order_id", "2", 1)}
 
 
-@pytest.mark.parametrize("check", ["check_primary_keys"])
+@pytest.mark.parametrize("check", ["check_primary_keys", "mart_integrity_report"])
 def test_checks_read_order_totals_that_are_worked_out_once(spark, small_dir, check):
     from martlet.plans import checks
     from martlet.plans.mart import SalesMart
