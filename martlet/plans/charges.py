@@ -8,6 +8,8 @@ from pyspark.sql import functions as F
 from martlet.functions.money import line_amount, total_sales
 from martlet.sources.schemas import MONEY
 
+# A task sorts its lines several times, so it gets about this many at most.
+LINES_A_TASK = 250_000
 # Money is counted in ten-thousandths, its smallest unit.
 UNITS = 10_000
 
@@ -16,6 +18,15 @@ def _units(amount: Column, digits: int) -> Column:
     return (amount * UNITS).cast(f"decimal({digits},0)")
 
 
+def _in_small_tasks(lines: DataFrame) -> DataFrame:
+    """Deals many lines out by order in numbered parts, which Spark does not merge into large ones."""
+    spark = lines.sparkSession
+    tasks = lines.count() // LINES_A_TASK + 1
+    if tasks <= spark.sparkContext.defaultParallelism:
+        return lines
+    return lines.repartition(max(tasks, int(spark.conf.get("spark.sql.shuffle.partitions"))), "order_id")
+
+
 def allocate_order_charges(fact: DataFrame, charges: DataFrame) -> DataFrame:
     """Each line with its part of the order's tax and freight, in proportion to its amount.
 
@@ -27,7 +38,8 @@ def allocate_order_charges(fact: DataFrame, charges: DataFrame) -> DataFrame:
     """
     order = Window.partitionBy("order_id")
     amount = F.col("line_total")
-    lines = (fact.select("line_id", "order_id", "product_id", line_amount("quantity", "unit_price").alias("line_total"))
+    lines = fact.select("line_id", "order_id", "product_id", line_amount("quantity", "unit_price").alias("line_total"))
+    lines = (_in_small_tasks(lines)
              .join(charges.select("order_id", "tax_amount", "freight"), "order_id", "left")
              .withColumn("weight", F.when(amount > 0, _units(amount, 19)).otherwise(F.lit(0).cast("decimal(19,0)")))
              .withColumn("weights", F.sum("weight").over(order)))

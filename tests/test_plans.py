@@ -55,3 +55,14 @@ def test_checks_read_order_totals_that_are_worked_out_once(spark, small_dir, che
     mart = SalesMart.from_sources(spark, small_dir)
     getattr(checks, check)(mart)
     assert "Join" not in mart.order_totals._jdf.queryExecution().executedPlan().toString()
+
+
+def test_many_lines_share_their_charges_in_small_tasks(spark, small_dir, monkeypatch):
+    from martlet.plans import charges
+    from martlet.plans.mart import SalesMart
+    mart = SalesMart.from_sources(spark, small_dir)
+    fact, headers = mart.fact_sales, mart.dim_order_charges
+    want = sorted(map(tuple, charges.allocate_order_charges(fact, headers).collect()))
+    monkeypatch.setattr(charges, "LINES_A_TASK", fact.count() // 20)
+    assert charges._in_small_tasks(fact).rdd.getNumPartitions() >= 20
+    assert sorted(map(tuple, charges.allocate_order_charges(fact, headers).collect())) == want
