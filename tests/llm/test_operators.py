@@ -246,6 +246,21 @@ def test_pieces_equal_the_library_and_decode(documents, empty, texts):
     assert subwords.encode_texts(empty, PIECES).count() == 0
 
 
+def test_new_words_of_known_pieces_need_no_search(monkeypatch):
+    import sentencepiece
+
+    library = sentencepiece.SentencePieceProcessor(model_file=PIECES)
+    model = subwords.PieceModel(PIECES)
+    known = ["▁international", "▁nation", "▁▁é\U0001d4b3x"]
+    assert [np.frombuffer(ids, "<i4").tolist() for ids in model.encode_words(known)] == [
+        library.encode(word[1:]) for word in known]
+    # Every letter follows an end of a prefix that was seen, and every two pieces have met.
+    for search in ("endings", "fits"):
+        monkeypatch.setattr(model, search, None)
+    assert list(model.encode_words(["▁inter", "▁internation"])) == [
+        np.array(library.encode(word), "<i4").tobytes() for word in ("inter", "internation")]
+
+
 def test_notices_exact_and_misspelt(spark, empty):
     cases = ["Released under the MIT license.", "released undr the mit license", "cc-by-nc 4.0, cc by nc",
              "the gnu generel public licence", "under the mpl license", "", None,
