@@ -4,7 +4,7 @@ A byte is repeated if a string of ``length`` bytes that covers it also starts at
 another place, in the same document or in any other. Documents are judged as
 they come, so every copy of a passage goes.
 
-Each string of that length has an anchor: of the 32-byte strings inside it, the
+Each string of that length has an anchor: of the 64-byte strings inside it, the
 one with the smallest hash. Equal strings have equal anchors, so all strings are
 dealt out by their anchor, neighbours with one anchor together as one segment.
 Segments whose anchor occurs only once in the corpus can hold nothing repeated
@@ -68,23 +68,25 @@ def segments(offsets: np.ndarray, data: np.ndarray, length: int) -> tuple[np.nda
     if len(data) < length:
         return tuple(np.zeros(0, kind) for kind in (np.int64, np.int64, np.int64, np.uint64))
     size = min(ANCHOR, length)
-    begins = np.arange(len(data) - size + 1)
-    hashes = SpanHasher(data)(begins, begins + size)
+    hashes = SpanHasher(data).of_size(size)
     # Of equal hashes the first one counts.
-    least = (hashes >> np.uint64(32) << np.uint64(32)) | begins.astype(np.uint64)
+    least = (hashes & np.uint64(0xFFFFFFFF00000000)) | np.arange(len(hashes), dtype=np.uint64)
     width, inside = 1, length - size + 1
     while width < inside:
         step = min(width, inside - width)
         least = np.minimum(least[:-step], least[step:])
         width += step
     anchor = (least & np.uint64(0xFFFFFFFF)).astype(np.int64)
-    row = np.repeat(np.arange(len(offsets) - 1), np.diff(offsets))[:len(anchor)]
-    whole = np.arange(len(anchor)) + length <= offsets[row + 1]
     change = np.ones(len(anchor) + 1, bool)
-    change[1:-1] = (anchor[1:] != anchor[:-1]) | (row[1:] != row[:-1]) | (whole[1:] != whole[:-1])
-    begin = np.flatnonzero(change[:-1] & whole)
-    end = np.flatnonzero(change[1:] & whole) + length
-    return row[begin], begin, end, hashes[anchor[begin]]
+    change[1:-1] = anchor[1:] != anchor[:-1]
+    # Strings of a row start up to ``length`` bytes before its end.
+    last = np.maximum(offsets[1:] - length + 1, offsets[:-1])
+    change[offsets[offsets < len(change)]] = change[last[last < len(change)]] = True
+    edges = np.flatnonzero(change)
+    begin, end = edges[:-1], edges[1:] - 1 + length
+    row = np.searchsorted(offsets, begin, "right") - 1
+    whole = end <= offsets[row + 1]
+    return row[whole], begin[whole], end[whole], hashes[anchor[begin[whole]]]
 
 
 def repeated_strings(contents: list[bytes], copies: np.ndarray, length: int) -> np.ndarray:

@@ -1,141 +1,52 @@
-"""Suffix arrays by induced sorting, and permuted common prefixes.
+"""Suffix arrays by prefix doubling, and permuted common prefixes.
 
-A suffix is smaller or larger than the one after it. Where a larger one is
-followed by a smaller one, the smaller one is "leftmost". The pieces of text
-between leftmost suffixes are sorted and numbered, and the text of these
-numbers, at most half as long, is sorted recursively. The order of the leftmost
-suffixes then induces that of all others in two linear scans.
+Suffixes are sorted by their first letters and ranked; suffixes that agree so
+far share a rank. The letters after these begin suffixes that are ranked as
+well, so a few ranks, packed into one number, stand for several times as many
+letters. Each round sorts only the suffixes that still share a rank.
 """
 
 from __future__ import annotations
 
 import numpy as np
 
-# Texts with at most so many letters are scanned a letter at a time.
-FEW_LETTERS = 256
-
-
-def _smaller(text: np.ndarray) -> np.ndarray:
-    """Whether each suffix is smaller than the next one; the last one is not."""
-    last = len(text) - 1
-    change = np.where(text[:-1] != text[1:], np.arange(last), last)
-    change = np.minimum.accumulate(change[::-1])[::-1]
-    return np.append((change < last) & (text[change] < text[np.minimum(change + 1, last)]), False)
-
-
-def _joined(parts: list[np.ndarray]) -> np.ndarray:
-    return np.concatenate(parts) if parts else np.zeros(0, np.int32)
-
-
-def _induce_by_letters(text: np.ndarray, leftmost: np.ndarray, letters: int) -> np.ndarray:
-    def spread(found: np.ndarray, into: list[list[np.ndarray]]) -> None:
-        first = text[found]
-        order = found[np.argsort(first, kind="stable")]
-        counts = np.bincount(first, minlength=letters)
-        ends = np.cumsum(counts)
-        for letter in np.flatnonzero(counts).tolist():
-            into[letter].append(order[ends[letter] - counts[letter]:ends[letter]])
-
-    def run(parts: list[np.ndarray], letter: int) -> np.ndarray:
-        """The suffixes found so far, then those that repeat the letter before them."""
-        newest = _joined(parts)
-        parts = [newest]
-        while len(newest):
-            newest = newest[newest > 0] - 1
-            newest = newest[text[newest] == letter]
-            parts.append(newest)
-        return _joined(parts)
-
-    begin: list[list[np.ndarray]] = [[] for _ in range(letters)]
-    spread(leftmost, begin)
-    found: list[list[np.ndarray]] = [[] for _ in range(letters)]
-    found[text[-1]].append(np.array([len(text) - 1], np.int32))
-    larger = []
-    for letter in range(letters):
-        larger.append(run(found[letter], letter))
-        scanned = _joined([larger[letter], *begin[letter]])
-        before = scanned[scanned > 0] - 1
-        spread(before[text[before] > letter], found)
-    found = [[] for _ in range(letters)]
-    smaller = [np.zeros(0, np.int32)] * letters
-    for letter in reversed(range(letters)):
-        smaller[letter] = run(found[letter], letter)
-        scanned = _joined([smaller[letter], larger[letter][::-1]])
-        before = scanned[scanned > 0] - 1
-        spread(before[text[before] < letter], found)
-    return _joined([part for letter in range(letters) for part in (larger[letter], smaller[letter][::-1])])
-
-
-def _induce_one_by_one(numbers: np.ndarray, is_smaller: np.ndarray, leftmost: np.ndarray, letters: int) -> np.ndarray:
-    ends = np.cumsum(np.bincount(numbers, minlength=letters))
-    heads, tails = [0, *ends[:-1].tolist()], ends.tolist()
-    # What each suffix induces: the letter before it, if the suffix there is of the kind sought. Free places (-1)
-    # and the first suffix induce nothing.
-    none = np.array([-1])
-    larger = np.concatenate([none, np.where(is_smaller[:-1], -1, numbers[:-1]), none]).tolist()
-    smaller = np.concatenate([none, np.where(is_smaller[:-1], numbers[:-1], -1), none]).tolist()
-    last = len(numbers) - 1
-    order = [-1] * len(numbers)
-    for at, letter in zip(leftmost[::-1].tolist(), numbers[leftmost[::-1]].tolist()):
-        tails[letter] -= 1
-        order[tails[letter]] = at
-    order[heads[numbers[last]]] = last
-    heads[numbers[last]] += 1
-    for at in order:  # filled ahead of the scan
-        letter = larger[at]
-        if letter >= 0:
-            order[heads[letter]] = at - 1
-            heads[letter] += 1
-    tails = ends.tolist()
-    for i in range(last, -1, -1):
-        at = order[i]
-        letter = smaller[at]
-        if letter >= 0:
-            tails[letter] -= 1
-            order[tails[letter]] = at - 1
-    return np.array(order, np.int32)
-
-
-def _numbered(text: np.ndarray, is_smaller: np.ndarray, leftmost: np.ndarray) -> tuple[np.ndarray, int]:
-    """Numbers of the pieces that begin at ``leftmost``, in their order, and how many differ.
-
-    A piece ends with the first letter of the next one. Letters count together
-    with the kind of their suffix, so no piece begins another one.
-    """
-    letters = np.append(text.astype(np.int64) * 2 + is_smaller + 1, 0)
-    sizes = np.append(np.diff(leftmost) + 1, len(letters) - leftmost[-1])
-    span = int(letters.max()) + 1
-    # Pieces that agree so far have one rank, that of the first of them.
-    rank, undecided, at = np.zeros(len(leftmost), np.int64), np.arange(len(leftmost)), 0
-    while len(undecided):
-        value = rank[undecided] * span + letters[leftmost[undecided] + at]
-        order = np.argsort(value)
-        undecided, value = undecided[order], value[order]
-        place = np.arange(len(value))
-        first = np.append(True, value[1:] != value[:-1])
-        begin = np.maximum.accumulate(np.where(first, place, 0))
-        before = rank[undecided]
-        group = np.maximum.accumulate(np.where(np.append(True, before[1:] != before[:-1]), place, 0))
-        rank[undecided] = before + begin - group
-        at += 1
-        alone = first & np.append(first[1:], True)
-        undecided = undecided[~alone & (sizes[undecided] > at)]
-    found, numbers = np.unique(rank, return_inverse=True)
-    return numbers.astype(np.int32), len(found)
-
 
 def suffix_array(text: np.ndarray, letters: int) -> np.ndarray:
     """Starts of all suffixes in order, for a text of whole numbers below ``letters``."""
-    if len(text) < 2:
-        return np.arange(len(text), dtype=np.int32)
-    is_smaller = _smaller(text)
-    leftmost = (np.flatnonzero(is_smaller[1:] & ~is_smaller[:-1]) + 1).astype(np.int32)
-    if len(leftmost) > 1:
-        numbers, count = _numbered(text, is_smaller, leftmost)
-        leftmost = leftmost[suffix_array(numbers, count) if count < len(numbers) else np.argsort(numbers)]
-    if letters <= FEW_LETTERS:
-        return _induce_by_letters(text, leftmost, letters)
-    return _induce_one_by_one(text, is_smaller, leftmost, letters)
+    size = len(text)
+    # Letters and ranks count from 1; 0 stands for the end of the text.
+    bits = letters.bit_length()
+    depth = 63 // bits
+    padded = np.zeros(size + depth, np.int64)
+    padded[:size] = text
+    padded[:size] += 1
+    value = padded[:size].copy()
+    for i in range(1, depth):
+        value = value << bits | padded[i:i + size]
+    bits = size.bit_length()
+    packed = 63 // max(bits, 1)
+    # One more than the place of the first suffix that agrees so far.
+    rank = np.zeros(size + 1, np.int32)
+    undecided, before = np.arange(size, dtype=np.int32), np.ones(size, np.int32)
+    while len(undecided):
+        order = np.argsort(value)
+        undecided, value, before = undecided[order], value[order], before[order]
+        edges = np.flatnonzero(np.concatenate([[True], value[1:] != value[:-1], [True]]))
+        begin, count = edges[:-1], np.diff(edges)
+        shared = before[begin]
+        group = np.flatnonzero(np.append(True, shared[1:] != shared[:-1]))
+        new = shared + begin - np.repeat(begin[group], np.diff(np.append(group, len(begin))))
+        before = np.repeat(new.astype(np.int32), count)
+        rank[undecided] = before
+        left = np.repeat(count > 1, count)
+        undecided, before = undecided[left], before[left]
+        value = before.astype(np.int64)
+        for i in range(1, packed):
+            value = value << bits | rank[np.minimum(undecided + np.int64(i * depth), size)]
+        depth *= packed
+    array = np.empty(size, np.int32)
+    array[rank[:-1] - 1] = np.arange(size, dtype=np.int32)
+    return array
 
 
 def common_prefixes(text: np.ndarray, order: np.ndarray, stop: int) -> tuple[np.ndarray, np.ndarray]:

@@ -53,6 +53,13 @@ class SpanHasher:
         value = (self._sums[end] - self._sums[start]) * self._down[start]
         return mix(value + (end - start).astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93))
 
+    def of_size(self, size: int) -> np.ndarray:
+        """Hashes of all ranges of ``size`` bytes, by their starts."""
+        value = self._sums[size:] - self._sums[:len(self._sums) - size]
+        value *= self._down[:len(value)]
+        value += np.uint64(size * 0xD6E8FEB86659FD93 % (1 << 64))
+        return mix(value)
+
 
 def text_slices(column: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
     """Cuts a text column into runs of whole rows of about a megabyte.

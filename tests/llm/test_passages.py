@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import random
+import sys
 from collections import Counter
 
 import numpy as np
@@ -30,6 +31,27 @@ def test_suffix_arrays_equal_sorting():
             assert (before[two], common[two]) == (one, length)
 
 
+def test_suffixes_are_sorted_together_and_not_one_by_one():
+    rng = random.Random(3)
+    words = ["".join(rng.choice("abcdefgh") for _ in range(rng.randint(2, 9))) for _ in range(300)]
+    text = " ".join(rng.choice(words) for _ in range(3000)).encode()
+    steps = 0
+
+    def count(frame, event, arg):
+        nonlocal steps
+        steps += 1
+        return count
+
+    before = sys.gettrace()
+    sys.settrace(count)
+    try:
+        order = suffix_array(np.frombuffer(text, np.uint8), 256)
+    finally:
+        sys.settrace(before)
+    assert order.tolist() == sorted(range(len(text)), key=lambda i: text[i:])
+    assert steps < 1000
+
+
 def without_repeats(texts, length):
     """(kept bytes, removed bytes, spans) of each text, all strings of the length counted."""
     data = [(text or "").encode() for text in texts]
