Near duplicates: build shingle sets and compare lists with less work

Symptom: op7_minhash_near_dedup spent most of its CPU time in Python, on making the shingle sets of texts and on comparing documents that share a hash.
Evidence: over 0.51 GB it took 237 CPU seconds a GB; of its task time, 50 s went to the shingle sets and 41 s to the comparisons.
Fix: runs of words are hashed for a megabyte of texts at once instead of text by text, and a set is sorted once instead of hashed and then sorted. Pairs that belong to the list of a smaller shared hash are recognised before their similarity is estimated.
Effect: at 0.6 GB of input CPU 709 -> 565 s, shuffle 0.50 -> 0.50 GB, spill 0.00 -> 0.00 GB, read 1.40 -> 1.40 GB, longest task 20 -> 15 s, peak JVM execution memory of a task 104 -> 104 MB; at 6 GB of input CPU 17706 -> 13926 s, shuffle 16.13 -> 16.13 GB, spill 0.00 -> 0.00 GB, read 14.00 -> 14.00 GB, longest task 100 -> 91 s, peak JVM execution memory of a task 340 -> 340 MB; with hot keys, at 0.6 GB of input CPU 1615 -> 1802 s, shuffle 1.37 -> 1.37 GB, spill 0.00 -> 0.00 GB, read 0.51 -> 0.51 GB, longest task 88 -> 110 s, peak JVM execution memory of a task 187 -> 187 MB.

@@ -49,8 +49,13 @@ def shingle_sets(column: pa.Array, size: int) -> Iterator[np.ndarray]:
     """The set of hashed shingles of every text, ascending."""
     for _, offsets, data in text_slices(column):
         words, bounds = word_hashes(offsets, data)
+        # Runs of words of all texts at once; those that reach into the next text are left out.
+        runs = shingles(words, size)
         for a, b in zip(bounds[:-1], bounds[1:]):
-            yield np.unique(shingles(words[a:b], size))
+            values = np.sort(runs[a:b - size + 1] if b - a >= size else shingles(words[a:b], size))
+            new = np.ones(len(values), bool)
+            new[1:] = values[1:] != values[:-1]
+            yield values[new]
 
 
 def _key(values: np.ndarray) -> bytes:
@@ -84,10 +89,12 @@ def shared_counts(owners: np.ndarray, values: np.ndarray, count: int) -> np.ndar
     new[1:] = values[1:] != values[:-1]
     column = np.cumsum(new) - 1
     several = np.bincount(column)[column] > 1
-    owners, column = owners[several], column[several]
     shared = np.zeros((count, count), np.float32)
+    if not several.any():
+        return shared
+    owners, column = owners[several], column[several]
     # Values in slices, as a table of all sets by all values may not fit.
-    starts = np.searchsorted(column, np.arange(0, (column[-1] + 1) if len(column) else 0, 4096))
+    starts = np.searchsorted(column, np.arange(0, column[-1] + 1, 4096))
     for a, b in zip(starts, [*starts[1:], len(column)]):
         if a < b:
             present, place = np.unique(column[a:b], return_inverse=True)
@@ -99,13 +106,24 @@ def shared_counts(owners: np.ndarray, values: np.ndarray, count: int) -> np.ndar
 
 def _may_match(table: pa.Table, value: int, share: float) -> np.ndarray:
     """Which classes of a list have a partner there that may reach the threshold."""
-    sketches = table["sketch"].combine_chunks()
     sizes, count = table["n_shingles"].to_numpy(), len(table)
+    fits = np.minimum.outer(sizes, sizes) >= share * np.maximum.outer(sizes, sizes) - 1e-6
+    np.fill_diagonal(fits, False)
+    block, low, high = (table[name].to_numpy() for name in ("block", "low", "high"))
+    if low[0] != high[0]:
+        fits &= block[:, None] != block
+    if not fits.any():
+        return fits.any(axis=1)
+    sketches = table["sketch"].combine_chunks()
     owners = np.repeat(np.arange(count), np.diff(sketches.offsets.to_numpy()))
     values = np.asarray(sketches.flatten()).view(np.uint64)
-    shared = shared_counts(owners, values, count)
+    # Most pairs share a smaller hash too, and are left to its list before anything is estimated.
     smaller = values < np.array(value).astype(np.int64).view(np.uint64)
-    first_here = shared_counts(owners[smaller], values[smaller], count) == 0
+    if smaller.any():
+        fits &= shared_counts(owners[smaller], values[smaller], count) == 0
+        if not fits.any():
+            return fits.any(axis=1)
+    shared = shared_counts(owners, values, count)
     # Up to the smaller of both sketches' ends, all hashes of both sets are known.
     ends = np.zeros(count, np.uint64)
     np.maximum.at(ends, owners, values)
@@ -115,12 +133,7 @@ def _may_match(table: pa.Table, value: int, share: float) -> np.ndarray:
     for i in range(count):
         known[i] = np.searchsorted(values[bounds[i]:bounds[i + 1]], ends, "right")
     union = known + known.T - shared
-    fits = shared >= union * share - 4 * np.sqrt(union * share * (1 - share))
-    fits &= first_here & (np.minimum.outer(sizes, sizes) >= share * np.maximum.outer(sizes, sizes) - 1e-6)
-    np.fill_diagonal(fits, False)
-    block, low, high = (table[name].to_numpy() for name in ("block", "low", "high"))
-    if low[0] != high[0]:
-        fits &= block[:, None] != block
+    fits &= shared >= union * share - 4 * np.sqrt(union * share * (1 - share))
     return fits.any(axis=1)
 
 

@@ -11,12 +11,14 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from martlet.llm import (chat, exact_search, language_model, line_dedup, multi_index,
                          near_duplicates, notices, packing, subwords, toxicity)
+from martlet.llm.words import shingles, word_hashes
 
 TOKENS = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "word_bpe_49k.json")
 PIECES = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
@@ -144,6 +146,27 @@ def like_a_kept_line(lines):
     return gone
 
 
+def test_shingle_sets_of_many_texts_equal_those_of_single_ones():
+    # Made up for the test: missing, empty, short and repetitive texts between longer ones.
+    texts = ["one two three four five six", None, "", "  ", "a", "a b", "one two three four five", "x " * 40, "End of it"]
+    got = list(near_duplicates.shingle_sets(pa.array(texts), 5))
+    assert len(got) == len(texts)
+    for text, values in zip(texts, got):
+        words, _ = word_hashes(np.array([0, len(text or "")]), np.frombuffer((text or "").encode(), np.uint8))
+        assert values.tolist() == sorted(set(shingles(words, 5).tolist()))
+
+
+def test_pairs_are_estimated_only_in_the_list_of_their_smallest_shared_hash(monkeypatch):
+    sketch = list(range(10, 22))
+    table = pa.table({"n_shingles": [12, 12], "sketch": [sketch, sketch], "block": [0, 0], "low": [0, 0], "high": [0, 0]})
+    compared = []
+    count = near_duplicates.shared_counts
+    monkeypatch.setattr(near_duplicates, "shared_counts", lambda *args: compared.append(len(args[1])) or count(*args))
+    assert near_duplicates._may_match(table, 10, 0.75).tolist() == [True, True]
+    assert near_duplicates._may_match(table, 13, 0.75).tolist() == [False, False]
+    assert compared == [24, 6]  # all hashes in the first list, only the smaller ones in the other
+
+
 def test_chains_of_near_lines_keep_what_resembles_no_kept_line(spark):
     line, lines = "a line that changes two letters at a time", []
     for i in range(9):
